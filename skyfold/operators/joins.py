@@ -44,3 +44,26 @@ def match_ranges(events: DataFrame, ranges: DataFrame, value: Column, lo: str, h
     after a size check, so the event side is never shuffled.
     """
     return events.join(checked_broadcast(ranges), value.between(F.col(lo), F.col(hi)), how)
+
+
+def point_in_time(facts: DataFrame, versions: DataFrame, key: str, at: Column,
+                  valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
+    """Attach to each fact the version of its key valid at time ``at``.
+
+    A version holds for valid_from <= at < valid_to (an open valid_to never
+    ends). Facts with no such version keep null version columns (left join).
+    The join is on the key plus a range test, so Spark plans a sort-merge or
+    hash join on the key; a hot key meets only its own few versions.
+    """
+    v = versions.withColumnRenamed(key, "_pit_key")
+    cond = ((F.col("_pit_key") == facts[key]) & (at >= F.col(valid_from))
+            & (F.col(valid_to).isNull() | (at < F.col(valid_to))))
+    return facts.join(v, cond, "left").drop("_pit_key")
+
+
+def intervals(snapshots: DataFrame, key: str, ts: str, valid_from: str = "valid_from",
+              valid_to: str = "valid_to") -> DataFrame:
+    """Turn dated snapshots into [valid_from, valid_to) intervals per key (one per snapshot)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(ts)
+    return snapshots.withColumn(valid_from, F.col(ts)).withColumn(valid_to, F.lead(ts).over(w))
