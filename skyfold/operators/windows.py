@@ -75,3 +75,25 @@ def prefix_max(df: DataFrame, key: str, seq: str, value: str, name: str, chunk:
         .withColumn(name, F.greatest("_before", "_inner"))
         .drop("_chunk", "_before", "_inner")
     )
+
+
+def positions(df: DataFrame, by: list[str], order: str, name: str = "position") -> DataFrame:
+    """0-based position of each row within its group in ascending ``order`` (exact).
+
+    The rows are range-partitioned on (by..., order), so a large group is
+    spread over many tasks instead of sorting in one. Each task numbers its
+    rows per group; a small table of rows per (partition, group) gives each
+    partition's offset within the group, and position = offset + local number.
+    """
+    keyed = df.repartitionByRange(*by, order).withColumn("_pid", F.spark_partition_id())
+    local = keyed.withColumn("_local", F.row_number().over(
+        Window.partitionBy("_pid", *by).orderBy(order)) - 1)
+    sizes = keyed.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    renamed = {b: f"_key{i}" for i, b in enumerate(by)}
+    offsets = sizes.select(
+        F.col("_pid").alias("_opid"), *[F.col(b).alias(k) for b, k in renamed.items()],
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    cond = [F.col("_pid") == F.col("_opid")] + [F.col(b).eqNullSafe(F.col(k)) for b, k in renamed.items()]
+    joined = local.join(offsets, cond).drop("_opid", *renamed.values())
+    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
