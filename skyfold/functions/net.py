@@ -29,7 +29,7 @@ def cidr_bounds(c) -> tuple[Column, Column]:
     ok = text.rlike(r"^[0-9.]+/([0-9]|[12][0-9]|3[0-2])$")
     base = ipv4_to_long(F.substring_index(text, "/", 1))
     bits = F.substring_index(text, "/", -1).try_cast("int")
-    size = F.shiftleft(F.lit(1).cast("long"), F.lit(32) - bits)
+    size = F.pow(F.lit(2), F.lit(32) - bits).cast("long")
     lo = F.when(ok, base - F.pmod(base, size))
     return lo, F.when(ok, lo + size - 1)
 

@@ -97,3 +97,22 @@ def positions(df: DataFrame, by: list[str], order: str, name: str = "position")
     cond = [F.col("_pid") == F.col("_opid")] + [F.col(b).eqNullSafe(F.col(k)) for b, k in renamed.items()]
     joined = local.join(offsets, cond).drop("_opid", *renamed.values())
     return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
+
+
+def previous_in_order(df: DataFrame, by: list[str], order: list[str], cols: list[str],
+                      prefix: str = "previous_") -> DataFrame:
+    """Attach the columns of the row just before each row within its group (null for the first).
+
+    ``order`` must order the rows of a group totally (add a unique tie-breaker).
+    Rather than sorting a whole group in one task, each row gets its exact
+    position (see positions) and is joined to the row one position earlier;
+    that join is keyed on (group, position), which no hot group can skew.
+    """
+    ordered = df.withColumn("_ord", F.struct(*order))
+    numbered = positions(ordered, by, "_ord", "_pos").drop("_ord")
+    renamed = {b: f"_pkey{i}" for i, b in enumerate(by)}
+    earlier = numbered.select(
+        *[F.col(b).alias(k) for b, k in renamed.items()], (F.col("_pos") + 1).alias("_ppos"),
+        *[F.col(c).alias(f"{prefix}{c}") for c in cols])
+    cond = [F.col("_pos") == F.col("_ppos")] + [F.col(b).eqNullSafe(F.col(k)) for b, k in renamed.items()]
+    return numbered.join(earlier, cond, "left").drop("_ppos", *renamed.values())
