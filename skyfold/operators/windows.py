@@ -116,3 +116,14 @@ def previous_in_order(df: DataFrame, by: list[str], order: list[str], cols: list
         *[F.col(c).alias(f"{prefix}{c}") for c in cols])
     cond = [F.col("_pos") == F.col("_ppos")] + [F.col(b).eqNullSafe(F.col(k)) for b, k in renamed.items()]
     return numbered.join(earlier, cond, "left").drop("_ppos", *renamed.values())
+
+
+def first_k(df: DataFrame, by: list[str], value: str, k: int, name: str) -> DataFrame:
+    """Per group, the sorted array of its k smallest values of ``value`` (nulls left out).
+
+    Exact positions are computed without sorting a group in one task (see
+    positions), so only k values per group are ever gathered.
+    """
+    rows = df.filter(F.col(value).isNotNull()).select(*by, value)
+    picked = positions(rows, by, value, "_rank").filter(F.col("_rank") < k)
+    return picked.groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias(name))
