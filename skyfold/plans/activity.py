@@ -124,3 +124,25 @@ def run_change_volume(spark: SparkSession, data_dir: str, as_of=None, lookback="
     picked = rows.filter((F.col("ActivityStatusValue") == "Success") & (op.endswith("/write") | op.endswith("/delete")))
     return picked.groupBy(F.upper("ResourceProviderValue").alias("provider"),
                           F.to_date("TimeGenerated").alias("day")).agg(F.count(F.lit(1)).alias("changes"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the reports return; the tests compare the Spark jobs with them.
+
+ACTIVITY_TREND_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT to_timestamp(floor(epoch(TimeGenerated) / 3600) * 3600) AS bin, ActivityStatusValue, count(*) AS operations
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 7 DAY AND TimeGenerated <= bound.m
+GROUP BY 1, 2
+"""
+
+CHANGE_VOLUME_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT upper(ResourceProviderValue) AS provider, CAST(TimeGenerated AS DATE) AS day, count(*) AS changes
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 30 DAY AND TimeGenerated <= bound.m
+  AND ActivityStatusValue = 'Success'
+  AND (lower(OperationNameValue) LIKE '%/write' OR lower(OperationNameValue) LIKE '%/delete')
+GROUP BY 1, 2
+"""

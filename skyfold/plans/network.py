@@ -192,3 +192,45 @@ def run_request_rate_limit(spark: SparkSession, data_dir: str, limit: int = 100,
     reqs = read_table(spark, data_dir, "app_requests").select("id", "client_IP", "timestamp")
     return sliding_rate_limit(reqs, "client_IP", "timestamp", limit, window_seconds).select(
         "id", "client_IP", "timestamp", "n", "allowed", "remaining", "reset_at")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the reports return; the tests compare the Spark jobs with them.
+
+TOP_TALKERS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM net_flows),
+recent AS (
+    SELECT f.* FROM net_flows f, bound
+    WHERE f.TimeGenerated > bound.m - INTERVAL 1 HOUR AND f.TimeGenerated <= bound.m AND SubType_s = 'FlowLog')
+SELECT SrcIP_s, sum(coalesce(BytesSentD_d, 0) + coalesce(BytesReceivedD_d, 0)) AS total_bytes, count(*) AS flows
+FROM recent
+GROUP BY SrcIP_s
+ORDER BY total_bytes DESC, SrcIP_s ASC NULLS FIRST
+LIMIT 10
+"""
+
+SUBNET_MATRIX_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM net_flows),
+recent AS (
+    SELECT f.* FROM net_flows f, bound
+    WHERE f.TimeGenerated > bound.m - INTERVAL 1 HOUR AND f.TimeGenerated <= bound.m AND SubType_s = 'FlowLog')
+SELECT SrcSubnet_s, DestSubnet_s, count(*) AS flows,
+       count(*) FILTER (WHERE FlowStatus_s = 'A') AS allowed,
+       count(*) FILTER (WHERE FlowStatus_s = 'D') AS denied
+FROM recent
+GROUP BY 1, 2
+"""
+
+REQUEST_RATE_LIMIT_SQL = """
+SELECT a.id, a.client_IP, a."timestamp",
+       count(b.id) AS n,
+       count(b.id) < 100 AS allowed,
+       greatest(0, 100 - count(b.id) - 1) AS remaining,
+       coalesce(min(b."timestamp"), a."timestamp") + INTERVAL 60 SECOND AS reset_at
+FROM app_requests a
+LEFT JOIN app_requests b
+  ON a.client_IP = b.client_IP
+ AND b."timestamp" > a."timestamp" - INTERVAL 60 SECOND AND b."timestamp" < a."timestamp"
+WHERE a.client_IP IS NOT NULL
+GROUP BY a.id, a.client_IP, a."timestamp"
+"""

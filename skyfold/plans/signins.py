@@ -203,3 +203,46 @@ def run_incident_triage(spark: SparkSession, data_dir: str, as_of=None, open_for
     return opened.orderBy(rank, F.col("last_attempt").desc(), "incident_id").limit(k).select(
         "incident_id", "title", "severity", "status", "primary_entity", "entity_type",
         "first_attempt", "last_attempt", "failures", "incidents_like_this")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the sign-in reports return; the tests compare the Spark jobs with them.
+
+SIGNINS_PER_HOUR_SQL = """
+SELECT to_timestamp(floor(epoch(TimeGenerated) / 3600) * 3600) AS bin,
+       count(*) AS signins,
+       count(*) FILTER (WHERE ResultType <> '0') AS failures
+FROM signins
+GROUP BY 1
+"""
+
+BRUTE_FORCE_SIGNINS_SQL = """
+SELECT IPAddress,
+       to_timestamp(floor(epoch(TimeGenerated) / 300) * 300) AS bin,
+       count(*) AS failures,
+       count(DISTINCT lower(UserPrincipalName)) AS distinct_users,
+       min(TimeGenerated) AS first_attempt,
+       max(TimeGenerated) AS last_attempt,
+       'IP ' || IPAddress || ' had ' || CAST(count(*) AS VARCHAR) || ' failed sign-ins' AS detail
+FROM signins
+WHERE ResultType <> '0' AND IPAddress IS NOT NULL
+GROUP BY 1, 2
+HAVING count(*) > 10
+"""
+
+IMPOSSIBLE_TRAVEL_SQL = """
+WITH ok AS (
+    SELECT Id, lower(UserPrincipalName) AS "user", TimeGenerated, Location AS location, IPAddress
+    FROM signins WHERE ResultType = '0'),
+paired AS (
+    SELECT *, lag(TimeGenerated) OVER w AS prev_time, lag(location) OVER w AS previous_location
+    FROM ok WINDOW w AS (PARTITION BY "user" ORDER BY TimeGenerated, Id)),
+gaps AS (
+    SELECT *, date_diff('minute', date_trunc('minute', prev_time), date_trunc('minute', TimeGenerated))
+              AS gap_minutes
+    FROM paired)
+SELECT Id, "user", TimeGenerated, location, previous_location, gap_minutes, IPAddress
+FROM gaps
+WHERE location IS NOT NULL AND previous_location IS NOT NULL AND location <> previous_location
+  AND gap_minutes > 0 AND gap_minutes < 60
+"""

@@ -478,3 +478,35 @@ def log_alerts(reqs: DataFrame, log_rows: DataFrame, activity: DataFrame, error_
 def run_log_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return log_alerts(requests(spark, data_dir), logs(spark, data_dir), read_table(spark, data_dir, "activity_log"))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what
+# the report returns; the tests compare the Spark job with it.
+
+LATENCY_STATS_SQL = """
+WITH ok AS (
+    SELECT cloud_RoleName, duration FROM app_requests
+    WHERE resultCode IN ('200', '201', '204') AND success AND duration IS NOT NULL),
+ranked AS (
+    SELECT cloud_RoleName, duration,
+           row_number() OVER (PARTITION BY cloud_RoleName ORDER BY duration) - 1 AS pos,
+           count(*) OVER (PARTITION BY cloud_RoleName) AS cnt
+    FROM ok),
+stats AS (
+    SELECT cloud_RoleName, count(*) AS n, min(duration) AS mn, avg(duration) AS mean, max(duration) AS mx,
+           stddev_samp(duration) AS stdev,
+           max(duration) FILTER (WHERE pos = least(floor(cnt * 0.5), cnt - 1)) AS median,
+           max(duration) FILTER (WHERE pos = least(floor(cnt * 0.95), cnt - 1)) AS p95,
+           max(duration) FILTER (WHERE pos = least(floor(cnt * 0.99), cnt - 1)) AS p99
+    FROM ranked GROUP BY cloud_RoleName),
+overall AS (
+    SELECT max(duration) AS p95_all FROM (
+        SELECT duration, row_number() OVER (ORDER BY duration) - 1 AS pos, count(*) OVER () AS cnt FROM ok)
+    WHERE pos = least(floor(cnt * 0.95), cnt - 1)),
+roles AS (SELECT DISTINCT cloud_RoleName FROM app_requests)
+SELECT r.cloud_RoleName, coalesce(s.n, 0) AS n, coalesce(s.mn, 0) AS "min", coalesce(s.mean, 0) AS mean,
+       coalesce(s.median, 0) AS median, coalesce(s.p95, 0) AS p95, coalesce(s.p99, 0) AS p99,
+       coalesce(s.mx, 0) AS "max", CASE WHEN coalesce(s.n, 0) = 0 THEN 0 ELSE s.stdev END AS stdev,
+       100 * (coalesce(s.p95, 0) - o.p95_all) / o.p95_all AS p95_overhead_percent
+FROM roles r LEFT JOIN stats s ON r.cloud_RoleName IS NOT DISTINCT FROM s.cloud_RoleName, overall o
+"""
