@@ -19,7 +19,10 @@ from skyfold.functions.casts import finite_float, strict_date
 from skyfold.plans.orders import KNOWN_PRODUCTS, KNOWN_STATUSES, order_feed
 from skyfold.session import prepare, run_folder
 
-N = F.col("_n")
+
+def row_count() -> Column:
+    """The row count column of a check's aggregate."""
+    return F.col("_n")
 
 
 @dataclass
@@ -38,7 +41,7 @@ class QualityGateFailed(RuntimeError):
 
 def row_count_between(lo: int = 1, hi: int | None = None) -> Check:
     """Row count in [lo, hi]; affected is 1 on failure."""
-    ok = (N >= lo) & (N <= hi) if hi is not None else (N >= lo)
+    ok = (row_count() >= lo) & (row_count() <= hi) if hi is not None else (row_count() >= lo)
     return Check("row_count", F.lit(0), lambda a, n: ok)
 
 
@@ -116,8 +119,8 @@ def run_suite(df: DataFrame, checks: list[Check]) -> DataFrame:
         a = F.col(f"_a{i}").cast("long")
         rows.append(F.struct(
             F.lit(i + 1).alias("check_order"), F.lit(c.name).alias("name"),
-            F.coalesce(c.passes(a, N), F.lit(False)).alias("passed"), a.alias("affected_rows"),
-            F.coalesce(F.try_divide(100.0 * a, N), F.lit(0.0)).alias("affected_pct"),
+            F.coalesce(c.passes(a, row_count()), F.lit(False)).alias("passed"), a.alias("affected_rows"),
+            F.coalesce(F.try_divide(100.0 * a, row_count()), F.lit(0.0)).alias("affected_pct"),
         ))
     return agg.select(F.inline(F.array(*rows)))
 
