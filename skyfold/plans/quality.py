@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from skyfold.functions.casts import finite_float, strict_date
 from skyfold.plans.orders import KNOWN_PRODUCTS, KNOWN_STATUSES, order_feed
 from skyfold.session import prepare, run_folder
+from skyfold.sources.tables import stream_table
+from skyfold.streaming.runner import BatchState, run_until_caught_up
 
 
 def row_count() -> Column:
@@ -163,5 +165,20 @@ def validate_files(rows: DataFrame) -> DataFrame:
 
 
 def run_validate_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate order files as they land: the feed is read as a file stream, and each
+    micro-batch reports only the source files no earlier batch has seen."""
     prepare(spark)
-    return validate_files(order_feed(spark, data_dir))
+    out = run_folder(spark, "validate_arriving_files")
+    state = BatchState(f"{out}/state")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        seen = state.earlier(spark, "seen_files", batch_id, "source_file string")
+        fresh = batch.join(seen, "source_file", "left_anti")
+        report = validate_files(fresh).persist()
+        state.record(report.select("source_file"), "seen_files", batch_id)
+        report.write.mode("overwrite").parquet(f"{out}/reports/batch={batch_id}")
+        report.unpersist()
+
+    run_until_caught_up(stream_table(spark, data_dir, "order_feed"), "validate_arriving_files",
+                        f"{out}/checkpoint", handler=handle)
+    return spark.read.parquet(f"{out}/reports/batch=*").drop("batch")
