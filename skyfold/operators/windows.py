@@ -127,3 +127,16 @@ def first_k(df: DataFrame, by: list[str], value: str, k: int, name: str) -> Data
     rows = df.filter(F.col(value).isNotNull()).select(*by, value)
     picked = positions(rows, by, value, "_rank").filter(F.col("_rank") < k)
     return picked.groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias(name))
+
+
+def rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
+    """Descending rank of a non-null numeric column with gaps after ties (SQL RANK), over the whole table.
+
+    A global window would sort every row in one task; instead each row gets
+    its exact global position (see positions) and a tie group's rank is its
+    first position + 1, taken from a table with one row per distinct value.
+    """
+    keyed = df.withColumn("_neg", -F.col(value))
+    pos = positions(keyed, [], "_neg", "_rpos")
+    first = pos.groupBy("_neg").agg(F.min("_rpos").alias("_first"))
+    return pos.join(first, "_neg").withColumn(name, (F.col("_first") + 1).cast("int")).drop("_neg", "_rpos", "_first")

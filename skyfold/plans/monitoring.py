@@ -59,17 +59,28 @@ def run_sample_traces(spark: SparkSession, data_dir: str, rate: float = 0.1) ->
 def user_sessions(reqs: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per user: a gap of more than gap_minutes between requests starts a new one.
 
-    Spark's session windows merge requests whose gap is below the window gap,
-    so the gap is widened by one microsecond (the time resolution) to keep a
-    gap of exactly gap_minutes inside the session. Sessions are merged within
-    each task before the shuffle, so a very active user sends few rows.
+    Two stages keep a very active user from landing in one task. First each
+    input partition sessionizes its own rows (grouping by partition id and
+    user spreads a hot user over all partitions). Those partial sessions are
+    intervals; a second session window over them, whose gap is the interval's
+    length plus the idle gap, merges intervals that are at most the idle gap
+    apart. This equals sessionizing all rows at once: rows of one partial
+    session are always in one session, and intervals are merged exactly when
+    no gap wider than the idle gap separates them. Spark merges a window
+    that starts exactly where the previous one ends, so a gap of exactly
+    gap_minutes stays inside the session.
     """
-    gap = f"{gap_minutes * 60_000_000 + 1} microseconds"
-    rows = reqs.filter(F.col("user_Id").isNotNull())
-    out = rows.groupBy("user_Id", F.session_window("timestamp", gap).alias("s")).agg(
-        F.min("timestamp").alias("session_start"), F.max("timestamp").alias("session_end"),
-        F.count(F.lit(1)).alias("requests"), count_if(F.col("success") == F.lit(False)).alias("failed"))
-    return out.select("user_Id", "session_start", "session_end", "requests", "failed")
+    gap_us = gap_minutes * 60_000_000
+    rows = reqs.filter(F.col("user_Id").isNotNull()).withColumn("_pid", F.spark_partition_id())
+    local = rows.groupBy("_pid", "user_Id", F.session_window("timestamp", f"{gap_us} microseconds")).agg(
+        F.min("timestamp").alias("_start"), F.max("timestamp").alias("_end"),
+        F.count(F.lit(1)).alias("_n"), count_if(F.col("success") == F.lit(False)).alias("_failed"))
+    span_us = F.unix_micros("_end") - F.unix_micros("_start") + F.lit(gap_us)
+    dynamic_gap = F.concat(span_us.cast("string"), F.lit(" microseconds"))
+    merged = local.groupBy("user_Id", F.session_window("_start", dynamic_gap)).agg(
+        F.min("_start").alias("session_start"), F.max("_end").alias("session_end"),
+        F.sum("_n").alias("requests"), F.sum("_failed").alias("failed"))
+    return merged.select("user_Id", "session_start", "session_end", "requests", "failed")
 
 
 def run_user_sessions(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:

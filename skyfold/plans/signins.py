@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.net import cidr_lo_hi, ipv4_to_long
 from skyfold.functions.stats import count_if
 from skyfold.functions.time import bin_start, minutes_between, since
-from skyfold.operators.windows import previous_in_order
+from skyfold.operators.windows import previous_in_order, rank_desc
 from skyfold.session import prepare
 from skyfold.sources.tables import read_table
 
@@ -164,7 +164,7 @@ def run_signin_activity_correlation(spark: SparkSession, data_dir: str) -> DataF
         count_if(F.col("ActivityStatusValue") == "Failure").alias("failed_operations"))
     both = fails.join(ops, "user").filter((F.col("failures") > 0) & (F.col("operations") > 0))
     scored = both.withColumn("score", (F.col("failures") + 2 * F.col("failed_operations") + F.col("operations")).cast("long"))
-    return scored.withColumn("rank", F.rank().over(Window.orderBy(F.col("score").desc())))
+    return rank_desc(scored, "score", "rank")
 
 
 SEVERITY_ORDER = {"High": 1, "Medium": 2, "Low": 3}

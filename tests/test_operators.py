@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import random
 
-from skyfold.operators.windows import first_k, positions, prefix_max, previous_in_order
+from skyfold.operators.windows import first_k, positions, prefix_max, previous_in_order, rank_desc
 from skyfold.plans.network import sliding_rate_limit
 
 
@@ -71,3 +71,42 @@ def test_sliding_rate_limit_against_brute_force(spark):
         seen = [t2 for _, ip2, t2 in rows if ip2 == ip and t - dt.timedelta(seconds=60) < t2 < t]
         reset = (min(seen) if seen else t) + dt.timedelta(seconds=60)
         assert got[rid] == (len(seen), len(seen) < 20, max(0, 20 - len(seen) - 1), reset)
+
+
+def test_rank_desc_matches_sql_rank(spark):
+    rows = [(f"u{i}", s) for i, s in enumerate([5, 3, 5, 1, 9, 3, 3, 0, 9, 2])]
+    df = spark.createDataFrame(rows, "u string, s long").repartition(4)
+    got = {r["u"]: r["rank"] for r in rank_desc(df, "s").collect()}
+    assert got == {u: 1 + sum(1 for _, s2 in rows if s2 > s) for u, s in rows}
+
+
+def test_user_sessions_merge_across_partitions(spark):
+    from skyfold.plans.monitoring import user_sessions
+    rng = random.Random(11)
+    base = dt.datetime(2024, 1, 1)
+    # A hot user with gaps around the 30-minute edge, a quiet user and a null user.
+    offsets = sorted(rng.choice([0, 10, 29, 30, 31, 45]) * 60 for _ in range(300))
+    times, t = [], 0
+    for o in offsets:
+        t += o // 10
+        times.append(t)
+    times += [times[5] + 1800, times[5] + 1800]
+    rows = [(f"r{i}", "hot", base + dt.timedelta(seconds=s), i % 7 != 0) for i, s in enumerate(times)]
+    rows += [("q1", "quiet", base, True), ("q2", "quiet", base + dt.timedelta(minutes=30), False),
+             ("q3", "quiet", base + dt.timedelta(minutes=60, microseconds=1), True), ("z", None, base, True)]
+    df = spark.createDataFrame(rows, "id string, user_Id string, timestamp timestamp, success boolean").repartition(6)
+    got = sorted(tuple(r) for r in user_sessions(df).collect())
+    want = []
+    for user in ("hot", "quiet"):
+        ts = sorted((r[2], r[3]) for r in rows if r[1] == user)
+        cur = None
+        for t, ok in ts:
+            if cur is None or t - cur[2] > dt.timedelta(minutes=30):
+                if cur:
+                    want.append(tuple(cur))
+                cur = [user, t, t, 0, 0]
+            cur[2] = t
+            cur[3] += 1
+            cur[4] += 0 if ok else 1
+        want.append(tuple(cur))
+    assert got == sorted(want)
