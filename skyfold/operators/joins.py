@@ -67,3 +67,13 @@ def intervals(snapshots: DataFrame, key: str, ts: str, valid_from: str = "valid_
     from pyspark.sql import Window
     w = Window.partitionBy(key).orderBy(ts)
     return snapshots.withColumn(valid_from, F.col(ts)).withColumn(valid_to, F.lead(ts).over(w))
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join on equal keys where null matches null; the key columns appear once, from the left."""
+    renamed = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                           *[c for c in right.columns if c not in keys])
+    cond = [left[k].eqNullSafe(renamed[f"_r_{k}"]) for k in keys]
+    if not keys:
+        return left.crossJoin(renamed)
+    return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])

@@ -140,3 +140,29 @@ def rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
     pos = positions(keyed, [], "_neg", "_rpos")
     first = pos.groupBy("_neg").agg(F.min("_rpos").alias("_first"))
     return pos.join(first, "_neg").withColumn(name, (F.col("_first") + 1).cast("int")).drop("_neg", "_rpos", "_first")
+
+
+def order_statistics(df: DataFrame, by: list[str], x: str, fractions: dict[str, float],
+                     rule: str = "disc") -> DataFrame:
+    """Exact percentiles of the non-null ``x`` per group, without gathering a group in one task.
+
+    rule 'disc': the smallest value with at least a fraction p of the values
+    <= it (0-based position ceil(n * p) - 1, as percentile_disc); rule
+    'floor': the value at position min(floor(n * p), n - 1). Positions come
+    from the range-partitioned numbering of positions(); each wanted position
+    is then picked out by one aggregate.
+    """
+    from skyfold.operators.joins import join_null_safe
+    rows = df.filter(F.col(x).isNotNull()).select(*by, x)
+    counted = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
+    pos = positions(rows, by, x, "_pos")
+    # Without groups the count table is a single row.
+    pos = join_null_safe(pos, counted, by) if by else pos.crossJoin(F.broadcast(counted))
+    n = F.col("_n")
+    if rule == "disc":
+        targets = {k: F.greatest(F.ceil(n * F.lit(p)) - 1, F.lit(0)) for k, p in fractions.items()}
+    elif rule == "floor":
+        targets = {k: F.least(F.floor(n * F.lit(p)), n - 1) for k, p in fractions.items()}
+    else:
+        raise ValueError(f"unknown percentile rule {rule}")
+    return pos.groupBy(*by).agg(*[F.max(F.when(F.col("_pos") == t, F.col(x))).alias(k) for k, t in targets.items()])

@@ -14,10 +14,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skyfold.functions.stats import approx_pctl, count_if, pctl
+from skyfold.functions.stats import approx_pctl, count_if
 from skyfold.functions.text import url_path
 from skyfold.functions.time import bin_start, since, span_micros
-from skyfold.operators.windows import positions
+from skyfold.operators.joins import join_null_safe
+from skyfold.operators.windows import order_statistics
 from skyfold.session import prepare
 from skyfold.sources.tables import read_table
 
@@ -50,13 +51,19 @@ def failed(c: str = "success") -> Column:
 
 # ---------------------------------------------------------------- requests
 
+def with_percentiles(stats: DataFrame, rows: DataFrame, by: list[str], x: str,
+                     fractions: dict[str, float]) -> DataFrame:
+    """Attach exact percentiles of x (smallest value with at least p of the values <= it) per group."""
+    return join_null_safe(stats, order_statistics(rows, by, x, fractions), by, "left")
+
+
 def endpoint_latency(rows: DataFrame, k: int = 20, min_count: int = 0) -> DataFrame:
     stats = rows.groupBy("name").agg(
         F.count(F.lit(1)).alias("requests"),
-        pctl("duration", 0.5).alias("p50"), pctl("duration", 0.95).alias("p95"),
-        pctl("duration", 0.99).alias("p99"),
         (100.0 * count_if(failed()) / F.count(F.lit(1))).alias("error_percent"),
     ).filter(F.col("requests") > min_count)
+    stats = with_percentiles(stats, rows, ["name"], "duration", {"p50": 0.5, "p95": 0.95, "p99": 0.99}).select(
+        "name", "requests", "p50", "p95", "p99", "error_percent")
     order = [F.col("p95").desc_nulls_last(), F.col("name").asc_nulls_first()]
     top = stats.orderBy(*order).limit(k)
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
@@ -78,10 +85,12 @@ def run_error_trend(spark: SparkSession, data_dir: str, as_of=None, lookback="24
 
 def traffic_summary(rows: DataFrame, step="5 minutes") -> DataFrame:
     errors = count_if((status_code() >= 500) | failed())
-    return rows.groupBy(bin_start("timestamp", step).alias("bin")).agg(
+    binned = rows.withColumn("bin", bin_start("timestamp", step))
+    stats = binned.groupBy("bin").agg(
         F.count(F.lit(1)).alias("requests"), errors.alias("errors"),
         (100.0 * errors / F.count(F.lit(1))).alias("error_percent"),
-        F.avg("duration").alias("avg_duration"), pctl("duration", 0.95).alias("p95_duration"))
+        F.avg("duration").alias("avg_duration"))
+    return with_percentiles(stats, binned, ["bin"], "duration", {"p95_duration": 0.95})
 
 
 def run_traffic_summary(spark: SparkSession, data_dir: str, as_of=None, lookback="1 hour") -> DataFrame:
@@ -109,9 +118,8 @@ def slow_paths(rows: DataFrame, min_ms: float | None = None, k: int | None = Non
     rows = rows.filter(F.col("duration").isNotNull())
     if min_ms is not None:
         rows = rows.filter(F.col("duration") > min_ms)
-    out = rows.groupBy("name").agg(
-        F.count(F.lit(1)).alias("requests"), F.avg("duration").alias("avg_duration"),
-        pctl("duration", 0.95).alias("p95"), pctl("duration", 0.99).alias("p99"))
+    out = rows.groupBy("name").agg(F.count(F.lit(1)).alias("requests"), F.avg("duration").alias("avg_duration"))
+    out = with_percentiles(out, rows, ["name"], "duration", {"p95": 0.95, "p99": 0.99})
     if k is not None:
         out = out.orderBy(F.col("avg_duration").desc(), F.col("name").asc_nulls_first()).limit(k)
     return out
@@ -144,11 +152,13 @@ def run_dependency_latency(spark: SparkSession, data_dir: str, as_of=None, lookb
                            min_calls: int = 10) -> DataFrame:
     prepare(spark)
     rows = since(dependencies(spark, data_dir), "timestamp", lookback, as_of)
-    return rows.groupBy("target", "name", "type").agg(
+    keys = ["target", "name", "type"]
+    stats = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("calls"), F.avg("duration").alias("avg_duration"),
-        pctl("duration", 0.95).alias("p95_duration"),
         (100.0 * count_if(failed()) / F.count(F.lit(1))).alias("failure_percent"),
     ).filter(F.col("calls") > min_calls)
+    return with_percentiles(stats, rows, keys, "duration", {"p95_duration": 0.95}).select(
+        *keys, "calls", "avg_duration", "p95_duration", "failure_percent")
 
 
 def run_dependency_failures(spark: SparkSession, data_dir: str, as_of=None, lookback="1 hour") -> DataFrame:
@@ -183,20 +193,8 @@ SUCCESS_CODES = ["200", "201", "204"]
 
 
 def order_stat(df: DataFrame, by: list[str], x: str, fractions: dict[str, float]) -> DataFrame:
-    """Per group, the value at 0-based position min(floor(n * p), n - 1) of the sorted x.
-
-    Exact and distributed: positions come from a range-partitioned numbering,
-    then each wanted position is picked out by a filter and one aggregate.
-    """
-    counted = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
-    pos = positions(df, by, x, "_pos")
-    if by:
-        pos = pos.join(counted, [pos[b].eqNullSafe(counted[b]) for b in by]).drop(*[counted[b] for b in by])
-    else:
-        pos = pos.crossJoin(F.broadcast(counted))  # one-row table of the global count
-    targets = {name: F.least(F.floor(F.col("_n") * F.lit(p)), F.col("_n") - 1) for name, p in fractions.items()}
-    return pos.groupBy(*by).agg(
-        *[F.max(F.when(F.col("_pos") == t, F.col(x))).alias(name) for name, t in targets.items()])
+    """Per group, the value at 0-based position min(floor(n * p), n - 1) of the sorted x."""
+    return order_statistics(df, by, x, fractions, rule="floor")
 
 
 def latency_stats(reqs: DataFrame) -> DataFrame:
@@ -448,10 +446,9 @@ def log_alerts(reqs: DataFrame, log_rows: DataFrame, activity: DataFrame, error_
                p95_ms: float = 2000, error_lines: int = 10, failed_deploys: int = 5) -> DataFrame:
     """Fired alert windows of four scheduled rules, stacked."""
     five = span_micros("5 minutes")
-    start_r = bin_start("timestamp", "5 minutes")
-    r = reqs.groupBy(start_r.alias("window_start")).agg(
-        (100.0 * count_if(failed()) / F.count(F.lit(1))).alias("error_percent"),
-        pctl("duration", 0.95).alias("p95_latency"))
+    binned = reqs.withColumn("window_start", bin_start("timestamp", "5 minutes"))
+    r = binned.groupBy("window_start").agg((100.0 * count_if(failed()) / F.count(F.lit(1))).alias("error_percent"))
+    r = with_percentiles(r, binned, ["window_start"], "duration", {"p95_latency": 0.95})
     err = r.filter(F.col("error_percent") > error_pct).select(
         F.lit("error_percent").alias("rule"), "window_start", F.col("error_percent").alias("value"))
     lat = r.filter(F.col("p95_latency") > p95_ms).select(

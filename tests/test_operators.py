@@ -110,3 +110,20 @@ def test_user_sessions_merge_across_partitions(spark):
             cur[4] += 0 if ok else 1
         want.append(tuple(cur))
     assert got == sorted(want)
+
+
+def test_order_statistics_match_percentile_disc(spark):
+    from pyspark.sql import functions as F
+
+    from skyfold.functions.stats import pctl
+    from skyfold.operators.windows import order_statistics
+    rng = random.Random(5)
+    rows = [(g, None if rng.random() < 0.1 else float(rng.randint(0, 40)))
+            for g in ["hot"] * 500 + [f"g{i}" for i in range(60) for _ in range(rng.randint(1, 25))]]
+    rows += [("all_null", None), (None, 4.0), (None, 9.0)]
+    df = spark.createDataFrame(rows, "g string, x double").repartition(5)
+    fr = {"p50": 0.5, "p95": 0.95, "p99": 0.99, "p10": 0.1}
+    got = {r["g"]: tuple(r[k] for k in fr) for r in order_statistics(df, ["g"], "x", fr).collect()}
+    want = {r["g"]: tuple(r[k] for k in fr) for r in df.groupBy("g").agg(
+        *[pctl("x", p).alias(k) for k, p in fr.items()]).filter(F.col("p50").isNotNull()).collect()}
+    assert got == want
