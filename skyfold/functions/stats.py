@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.casts import col_of
 
-__all__ = ["count_if", "sum_if", "pct_if", "pctl", "approx_pctl", "make_set", "any_of", "mean"]
+__all__ = ["count_if", "sum_if", "pct_if", "pctl", "approx_pctl", "make_set", "any_of", "mean", "distinct_count",
+           "percentiles"]
 
 
 def count_if(cond: Column) -> Column:
@@ -42,3 +43,15 @@ def any_of(x) -> Column:
 
 def mean(x) -> Column:
     return F.avg(col_of(x).cast("double"))
+
+
+def distinct_count(x, approx: bool = False, rsd: float = 0.05) -> Column:
+    """Distinct non-null values; the approximate form is a HyperLogLog++ sketch (mergeable, bounded memory)."""
+    return F.approx_count_distinct(col_of(x), rsd) if approx else F.count_distinct(col_of(x))
+
+
+def percentiles(x, ps: list[float], approx: bool = False, accuracy: int = 10000) -> Column:
+    """An array of percentiles: exact (smallest value with at least p of the values <= it) or sketched."""
+    if approx:
+        return F.percentile_approx(col_of(x), ps, accuracy)
+    return F.array(*[pctl(x if isinstance(x, str) else str(x), p) for p in ps])

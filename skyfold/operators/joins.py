@@ -77,3 +77,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     if not keys:
         return left.crossJoin(renamed)
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
+def ancestors(scopes: DataFrame, id_col: str = "id", parent_col: str = "parent_id", max_depth: int = 64) -> DataFrame:
+    """Every (scope, ancestor-or-self, distance) pair of a scope tree; ids compared case-insensitively.
+
+    One join per tree level walks all chains up at once, so the rounds equal
+    the tree depth (a handful for management groups, subscriptions, groups
+    and resources). Each round is checkpointed; a cycle stops at max_depth.
+    """
+    nodes = scopes.select(F.lower(id_col).alias("_id"), F.lower(parent_col).alias("_parent")).distinct()
+    links = nodes.filter(F.col("_parent").isNotNull()).select(F.col("_id").alias("_from"), F.col("_parent").alias("_to"))
+    pairs = nodes.select(F.col("_id").alias("scope"), F.col("_id").alias("ancestor"), F.lit(0).alias("distance"))
+    frontier = pairs.checkpoint()
+    for _ in range(max_depth):
+        step = frontier.join(links, F.col("ancestor") == F.col("_from")).select(
+            "scope", F.col("_to").alias("ancestor"), (F.col("distance") + 1).alias("distance")).checkpoint()
+        if step.limit(1).count() == 0:
+            break
+        pairs = pairs.unionByName(step)
+        frontier = step
+    return pairs
+
+
+def inherited_assignments(scopes: DataFrame, assignments: DataFrame, scope_col: str = "scope",
+                          id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
+    """Assignments that apply to each scope: its own and those of every ancestor, with the distance."""
+    pairs = ancestors(scopes, id_col, parent_col)
+    keyed = assignments.withColumn("_at", F.lower(scope_col))
+    return pairs.join(keyed, F.col("ancestor") == F.col("_at")).drop("_at").withColumnRenamed(
+        "ancestor", "inherited_from")

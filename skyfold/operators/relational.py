@@ -112,3 +112,42 @@ def project(df: DataFrame, *cols, **named: Column) -> DataFrame:
 
 def extend(df: DataFrame, **named: Column) -> DataFrame:
     return df.withColumns(named)
+
+
+def split_valid(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
+    """Rows passing every rule, and the other rows with the names of the rules they fail.
+
+    A rule that evaluates to null counts as failed. Both outputs come from one
+    tagged projection, so the input is scanned once per output, never joined.
+    """
+    failed = F.filter(F.array(*[F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules.items()]),
+                      lambda x: x.isNotNull())
+    tagged = df.withColumn("failed_rules", failed)
+    return (tagged.filter(F.size("failed_rules") == 0).drop("failed_rules"),
+            tagged.filter(F.size("failed_rules") > 0))
+
+
+def lookup(df: DataFrame, **key) -> DataFrame:
+    """Rows whose columns equal the given values (null matches null)."""
+    out = df
+    for col, value in key.items():
+        out = out.filter(F.col(col).eqNullSafe(F.lit(value)))
+    return out
+
+
+def by_time(df: DataFrame, ts: str, step, by: list[str] | None = None, **aggs: Column) -> DataFrame:
+    """Aggregates per time bin (multiples of step since the epoch) and optional keys."""
+    from skyfold.functions.time import bin_start
+    return df.groupBy(bin_start(ts, step).alias("bin"), *(by or [])).agg(*[c.alias(n) for n, c in aggs.items()])
+
+
+def usage_by(df: DataFrame, by: list[str], amount: str) -> DataFrame:
+    """Total and count of an amount per key, largest total first."""
+    return df.groupBy(*by).agg(F.sum(amount).alias("total"), F.count(F.lit(1)).alias("rows")).orderBy(
+        F.col("total").desc_nulls_last(), *[F.col(b).asc_nulls_first() for b in by])
+
+
+def order_by_priority(df: DataFrame, col: str, levels: list[str], ts: str) -> DataFrame:
+    """Order rows by a level list (first = most urgent; unknown levels last), then newest first."""
+    rank = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
+    return df.orderBy(F.when(rank > 0, rank).otherwise(F.lit(len(levels) + 1)), F.col(ts).desc_nulls_last())

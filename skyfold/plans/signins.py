@@ -46,6 +46,16 @@ def brute_force_signins(rows: DataFrame, threshold: int = 10, step="5 minutes")
                                              F.col("failures").cast("string"), F.lit(" failed sign-ins")))
 
 
+def signin_counts(rows: DataFrame, by: list[str], failed: bool = True, threshold: int = 0,
+                  k: int | None = None) -> DataFrame:
+    """Sign-ins (or only failures) per key, kept above threshold, optionally the top k by count."""
+    picked = rows.filter(is_failure()) if failed else rows
+    out = picked.groupBy(*by).agg(F.count(F.lit(1)).alias("signins")).filter(F.col("signins") > threshold)
+    if k is not None:
+        out = out.orderBy(F.col("signins").desc(), *[F.col(b).asc_nulls_last() for b in by]).limit(k)
+    return out
+
+
 def run_brute_force_signins(spark: SparkSession, data_dir: str, threshold: int = 10) -> DataFrame:
     prepare(spark)
     return brute_force_signins(signins(spark, data_dir), threshold)

@@ -127,3 +127,28 @@ def test_order_statistics_match_percentile_disc(spark):
     want = {r["g"]: tuple(r[k] for k in fr) for r in df.groupBy("g").agg(
         *[pctl("x", p).alias(k) for k, p in fr.items()]).filter(F.col("p50").isNotNull()).collect()}
     assert got == want
+
+
+def test_inherited_assignments_walk_the_scope_tree(spark):
+    from skyfold.operators.joins import inherited_assignments
+    # Made-up scope tree: root > mg > sub > rg > vm, plus an orphan whose parent is unknown.
+    scopes = [("/root", None), ("/MG", "/root"), ("/mg/sub", "/mg"), ("/mg/sub/rg", "/mg/sub"),
+              ("/mg/sub/rg/vm", "/mg/sub/rg"), ("/orphan", "/missing")]
+    grants = [("/root", "Reader"), ("/mg/sub", "Owner")]
+    got = sorted((r["scope"], r["role"], r["distance"]) for r in inherited_assignments(
+        spark.createDataFrame(scopes, "id string, parent_id string"),
+        spark.createDataFrame(grants, "scope string, role string")).collect())
+    assert got == sorted([("/root", "Reader", 0), ("/mg", "Reader", 1), ("/mg/sub", "Reader", 2),
+                          ("/mg/sub/rg", "Reader", 3), ("/mg/sub/rg/vm", "Reader", 4), ("/mg/sub", "Owner", 0),
+                          ("/mg/sub/rg", "Owner", 1), ("/mg/sub/rg/vm", "Owner", 2)])
+
+
+def test_split_valid_names_failed_rules(spark):
+    from pyspark.sql import functions as F
+
+    from skyfold.operators.relational import split_valid
+    df = spark.createDataFrame([(1, 5.0), (2, -1.0), (None, None)], "id int, amount double")
+    ok, bad = split_valid(df, {"has_id": F.col("id").isNotNull(), "positive": F.col("amount") > 0})
+    assert [r["id"] for r in ok.collect()] == [1]
+    assert sorted(((r["id"], tuple(r["failed_rules"])) for r in bad.collect()), key=str) == sorted(
+        [(2, ("positive",)), (None, ("has_id", "positive"))], key=str)
