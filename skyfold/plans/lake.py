@@ -19,6 +19,7 @@ from skyfold.operators.tables import check_additive
 from skyfold.plans.orders import BUSINESS_COLUMNS, order_feed, typed_copy
 from skyfold.plans.customers import snapshots
 from skyfold.session import prepare, run_folder
+from skyfold.sources.tables import spread_for_folders
 
 
 # ---------------------------------------------------------------- raw landing
@@ -33,14 +34,14 @@ def land_batches(raw: DataFrame, zone: str, source: str = "order_feed", schema_v
     day = F.to_date("landed_at")
     batches = raw.withColumn("batch_date", day).withColumns(
         {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
-    (batches.drop("batch_date").repartition("year", "month", "day").write.mode("overwrite")
+    (spread_for_folders(batches.drop("batch_date"), ["year", "month", "day"]).write.mode("overwrite")
      .option("header", True).partitionBy("year", "month", "day").csv(zone))
     manifest = batches.groupBy("batch_date", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("record_count")).select(
         "batch_date", F.lit(source).alias("source"), "record_count",
         F.lit(schema_version).alias("schema_version"),
         F.array(*[F.lit(c) for c in BUSINESS_COLUMNS]).alias("columns"), "year", "month", "day")
-    manifest.repartition("year", "month", "day").write.mode("overwrite") \
+    spread_for_folders(manifest, ["year", "month", "day"]).write.mode("overwrite") \
         .partitionBy("year", "month", "day").json(f"{zone}/_manifests")
     schema = "batch_date date, source string, record_count bigint, schema_version string, columns array<string>"
     return raw.sparkSession.read.schema(schema).json(f"{zone}/_manifests").select(
@@ -66,8 +67,8 @@ def append_with_new_column(spark: SparkSession, path: str, old: DataFrame, new:
     readers merge the Parquet footers' schemas.
     """
     check_additive(old, new)
-    old.repartition(partition_by).write.mode("overwrite").partitionBy(partition_by).parquet(path)
-    new.repartition(partition_by).write.mode("append").partitionBy(partition_by).parquet(path)
+    spread_for_folders(old, [partition_by]).write.mode("overwrite").partitionBy(partition_by).parquet(path)
+    spread_for_folders(new, [partition_by]).write.mode("append").partitionBy(partition_by).parquet(path)
     merged = StructType([f for f in old.schema.fields] + [f for f in new.schema.fields if f.name not in old.columns])
     # Partition values are read with the declared type, never re-inferred from folder names.
     return spark.read.schema(merged).option("mergeSchema", True).parquet(path)

@@ -23,6 +23,7 @@ from skyfold.operators.relational import latest_per_key
 from skyfold.operators.tables import upsert
 from skyfold.plans.orders import clean_orders, order_feed, revenue_fact, type_orders
 from skyfold.session import prepare, run_folder
+from skyfold.sources.tables import spread_for_folders
 
 TABLE_COLUMNS = ["order_id", "customer_id", "product", "amount", "quantity", "total_amount",
                  "order_date", "status", "region"]
@@ -87,7 +88,7 @@ def apply_batches(spark: SparkSession, rows: DataFrame, table: str) -> list[int]
                       "update").otherwise("insert")
     ).withColumn("ingested_at", F.col("_committed_at")).select(
         *TABLE_COLUMNS, "source_file", "landed_at", "batch_date", "_op", "_committed_at", "ingested_at", "_version")
-    changes.repartition("_version").write.mode("append").partitionBy("_version").parquet(changes_path)
+    spread_for_folders(changes, ["_version"]).write.mode("append").partitionBy("_version").parquet(changes_path)
     new_versions = [base + i for i in range(len(new_days))]
     metrics = spark.read.parquet(changes_path).filter(F.col("_version").isin(new_versions)).groupBy("_version").agg(
         F.count_if(F.col("_op") == "insert").alias("rows_inserted"),

@@ -52,15 +52,29 @@ def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
 
 
+def spread_for_folders(df: DataFrame, by: list[str], tasks: int | None = None) -> DataFrame:
+    """Arrange rows for a write partitioned by ``by``: each task takes a contiguous range of
+    folders, and a folder holding very many rows is split over several tasks.
+
+    Range partitioning on (by..., a hash of the row) keeps the number of
+    files per folder small without funnelling a large folder into one task;
+    the hash makes the split deterministic, so a retried task writes the same
+    rows.
+    """
+    n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *[F.col(c) for c in by], F.xxhash64(*[F.col(c) for c in df.columns]))
+
+
 def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "overwrite",
                       fmt: str = "parquet", **options: str) -> None:
     """Write a table partitioned by columns.
 
-    Rows are first shuffled on the partition columns, so each task writes few
-    partition folders and the folders hold few, large files.
+    Rows are first range-partitioned on the partition columns (see
+    spread_for_folders), so each task writes few folders and a large folder
+    is written by several tasks.
     """
     (
-        df.repartition(*[F.col(c) for c in by])
+        spread_for_folders(df, by)
         .write.mode(mode)
         .format(fmt)
         .options(**options)
