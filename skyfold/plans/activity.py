@@ -146,3 +146,22 @@ WHERE TimeGenerated > bound.m - INTERVAL 30 DAY AND TimeGenerated <= bound.m
   AND (lower(OperationNameValue) LIKE '%/write' OR lower(OperationNameValue) LIKE '%/delete')
 GROUP BY 1, 2
 """
+
+ACTIVITY_COUNTS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT min(OperationNameValue) AS operation, count(*) AS operations
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m
+GROUP BY lower(OperationNameValue)
+ORDER BY operations DESC, lower(OperationNameValue) ASC NULLS FIRST
+LIMIT 10
+"""
+
+ACTIVITY_BY_CALLER_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT Caller, ActivityStatusValue, count(*) AS operations,
+       count(DISTINCT CASE WHEN CallerIpAddress <> '' THEN CallerIpAddress END) AS addresses
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m
+GROUP BY 1, 2
+"""

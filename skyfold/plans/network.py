@@ -234,3 +234,39 @@ LEFT JOIN app_requests b
 WHERE a.client_IP IS NOT NULL
 GROUP BY a.id, a.client_IP, a."timestamp"
 """
+
+PORT_SCANS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM net_flows),
+recent AS (
+    SELECT f.* FROM net_flows f, bound
+    WHERE f.TimeGenerated > bound.m - INTERVAL 1 HOUR AND f.TimeGenerated <= bound.m AND SubType_s = 'FlowLog')
+SELECT SrcIP_s, count(DISTINCT DestPort_d) AS distinct_ports, count(DISTINCT DestIP_s) AS distinct_targets,
+       count(*) AS flows, count(*) FILTER (WHERE FlowStatus_s = 'D') AS denied
+FROM recent
+GROUP BY 1
+HAVING count(DISTINCT DestPort_d) > 20
+"""
+
+TOP_PORTS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM net_flows),
+recent AS (
+    SELECT f.* FROM net_flows f, bound
+    WHERE f.TimeGenerated > bound.m - INTERVAL 24 HOUR AND f.TimeGenerated <= bound.m AND SubType_s = 'FlowLog')
+SELECT DestPort_d, L4Protocol_s, count(*) AS flows
+FROM recent
+GROUP BY 1, 2
+ORDER BY flows DESC, DestPort_d ASC NULLS LAST, L4Protocol_s ASC NULLS LAST
+LIMIT 20
+"""
+
+TRAFFIC_DIRECTION_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM net_flows),
+recent AS (
+    SELECT f.* FROM net_flows f, bound
+    WHERE f.TimeGenerated > bound.m - INTERVAL 24 HOUR AND f.TimeGenerated <= bound.m AND SubType_s = 'FlowLog')
+SELECT to_timestamp(floor(epoch(TimeGenerated) / 3600) * 3600) AS bin,
+       sum(CASE WHEN FlowDirection_s = 'I' THEN coalesce(BytesReceivedD_d, 0) ELSE 0 END) AS inbound_bytes,
+       sum(CASE WHEN FlowDirection_s = 'O' THEN coalesce(BytesSentD_d, 0) ELSE 0 END) AS outbound_bytes
+FROM recent
+GROUP BY 1
+"""

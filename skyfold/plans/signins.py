@@ -256,3 +256,23 @@ FROM gaps
 WHERE location IS NOT NULL AND previous_location IS NOT NULL AND location <> previous_location
   AND gap_minutes > 0 AND gap_minutes < 60
 """
+
+FAILED_LOGINS_BY_USER_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM signins)
+SELECT lower(UserPrincipalName) AS "user", count(*) AS failures, count(DISTINCT IPAddress) AS distinct_addresses,
+       list_sort(list_distinct(list(Location) FILTER (WHERE Location IS NOT NULL))) AS locations
+FROM signins, bound
+WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m AND ResultType <> '0'
+GROUP BY 1
+HAVING count(*) > 5
+"""
+
+SIGNIN_FAILURES_BY_IP_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM signins)
+SELECT IPAddress, count(*) AS failures
+FROM signins, bound
+WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m AND ResultType <> '0'
+GROUP BY 1
+ORDER BY failures DESC, IPAddress ASC NULLS LAST
+LIMIT 10
+"""
