@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import (BooleanType, DateType, StringType, StructType, TimestampNTZType,
+                               TimestampType)
 
 
 def running_total(df: DataFrame, x: str, by: list[str], order: list[str], name: str) -> DataFrame:
@@ -77,26 +79,64 @@ def prefix_max(df: DataFrame, key: str, seq: str, value: str, name: str, chunk:
     )
 
 
-def positions(df: DataFrame, by: list[str], order: str, name: str = "position") -> DataFrame:
-    """0-based position of each row within its group in ascending ``order`` (exact).
+# Rows one task numbers inside a group at most (about); larger groups are cut into chunks.
+ROWS_PER_CHUNK = 1_000_000
+
+
+def order_lead(df: DataFrame, order: str) -> Column:
+    """A double that never decreases as ``order`` increases (its first field, for a struct).
+
+    Numbers and times map to their value; text maps to its first six UTF-8
+    bytes read as a big-endian number, which preserves Spark's byte order.
+    """
+    dtype = df.schema[order].dataType
+    c = F.col(order)
+    if isinstance(dtype, StructType):
+        first = dtype.fields[0]
+        dtype, c = first.dataType, c.getField(first.name)
+    if isinstance(dtype, (TimestampType, TimestampNTZType)):
+        return F.unix_micros(c.cast("timestamp")).cast("double")
+    if isinstance(dtype, DateType):
+        return F.unix_date(c).cast("double")
+    if isinstance(dtype, StringType):
+        prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
+        return F.conv(prefix, 16, 10).cast("double")
+    if isinstance(dtype, BooleanType):
+        return c.cast("int").cast("double")
+    return c.cast("double")
+
 
-    The rows are range-partitioned on (by..., order), so a large group is
-    spread over many tasks instead of sorting in one. Each task numbers its
-    rows per group; a small table of rows per (partition, group) gives each
-    partition's offset within the group, and position = offset + local number.
+def positions(df: DataFrame, by: list[str], order: str, name: str = "position") -> DataFrame:
+    """0-based position of each row within its group in ascending ``order`` (exact; nulls first).
+
+    ``order`` should order a group's rows totally (add a unique tie-breaker).
+    A group is cut into chunks of contiguous ranges of the order's leading
+    value, about ROWS_PER_CHUNK rows each, from the group's count, minimum and
+    maximum (a small table, one row per group). Each chunk is numbered by its
+    own task; the chunk sizes, summed over earlier chunks, give each chunk's
+    offset. Every step is a plain function of the data, so two reads of the
+    input, or a retried task, always agree.
     """
-    keyed = df.repartitionByRange(*by, order).withColumn("_pid", F.spark_partition_id())
-    local = keyed.withColumn("_local", F.row_number().over(
-        Window.partitionBy("_pid", *by).orderBy(order)) - 1)
-    sizes = keyed.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    renamed = {b: f"_key{i}" for i, b in enumerate(by)}
-    offsets = sizes.select(
-        F.col("_pid").alias("_opid"), *[F.col(b).alias(k) for b, k in renamed.items()],
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    cond = [F.col("_pid") == F.col("_opid")] + [F.col(b).eqNullSafe(F.col(k)) for b, k in renamed.items()]
-    joined = local.join(offsets, cond).drop("_opid", *renamed.values())
-    return joined.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_pid", "_local", "_off")
+    from skyfold.operators.joins import join_null_safe
+    lead = order_lead(df, order)
+    keyed = df.withColumn("_lead", lead)
+    stats = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_lead").alias("_lo"),
+                                   F.max("_lead").alias("_hi"))
+    stats = stats.withColumn("_chunks", F.ceil(F.col("_cnt") / F.lit(ROWS_PER_CHUNK)).cast("long")).withColumn(
+        "_width", (F.col("_hi") - F.col("_lo")) / F.col("_chunks"))
+    stats = stats.select(*by, "_lo", "_width", "_chunks")
+    joined = join_null_safe(keyed, stats, by) if by else keyed.crossJoin(F.broadcast(stats))
+    raw_chunk = F.floor((F.col("_lead") - F.col("_lo")) / F.col("_width"))
+    chunk = (F.when(F.col("_lead").isNull(), F.lit(-1))
+             .when((F.col("_width") > 0) & ~F.isnan("_width"), F.least(raw_chunk, F.col("_chunks") - 1))
+             .otherwise(F.lit(0))).cast("long")
+    chunked = joined.withColumn("_chunk", chunk).drop("_lead", "_lo", "_width", "_chunks")
+    local = chunked.withColumn("_local", F.row_number().over(Window.partitionBy(*by, "_chunk").orderBy(order)) - 1)
+    sizes = chunked.groupBy(*by, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(*by, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    numbered = join_null_safe(local, offsets, [*by, "_chunk"])
+    return numbered.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_chunk", "_local", "_off")
 
 
 def previous_in_order(df: DataFrame, by: list[str], order: list[str], cols: list[str],
@@ -118,15 +158,18 @@ def previous_in_order(df: DataFrame, by: list[str], order: list[str], cols: list
     return numbered.join(earlier, cond, "left").drop("_ppos", *renamed.values())
 
 
-def first_k(df: DataFrame, by: list[str], value: str, k: int, name: str) -> DataFrame:
+def first_k(df: DataFrame, by: list[str], value: str, k: int, name: str, buckets: int = 64) -> DataFrame:
     """Per group, the sorted array of its k smallest values of ``value`` (nulls left out).
 
-    Exact positions are computed without sorting a group in one task (see
-    positions), so only k values per group are ever gathered.
+    Each group is split into hash buckets of its rows; every bucket keeps its
+    k smallest values, and the group's k smallest are among those at most
+    k * buckets candidates. No task ever holds more than one bucket of a group.
     """
-    rows = df.filter(F.col(value).isNotNull()).select(*by, value)
-    picked = positions(rows, by, value, "_rank").filter(F.col("_rank") < k)
-    return picked.groupBy(*by).agg(F.sort_array(F.collect_list(value)).alias(name))
+    rows = df.filter(F.col(value).isNotNull()).select(*by, value).withColumn(
+        "_b", F.pmod(F.xxhash64(F.col(value)), F.lit(buckets)))
+    w = Window.partitionBy(*by, "_b").orderBy(value)
+    candidates = rows.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r", "_b")
+    return candidates.groupBy(*by).agg(F.slice(F.sort_array(F.collect_list(value)), 1, k).alias(name))
 
 
 def rank_desc(df: DataFrame, value: str, name: str = "rank") -> DataFrame:
@@ -149,7 +192,7 @@ def order_statistics(df: DataFrame, by: list[str], x: str, fractions: dict[str,
     rule 'disc': the smallest value with at least a fraction p of the values
     <= it (0-based position ceil(n * p) - 1, as percentile_disc); rule
     'floor': the value at position min(floor(n * p), n - 1). Positions come
-    from the range-partitioned numbering of positions(); each wanted position
+    from the chunked numbering of positions(); each wanted position
     is then picked out by one aggregate.
     """
     from skyfold.operators.joins import join_null_safe

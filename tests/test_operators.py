@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from skyfold.operators.windows import first_k, positions, prefix_max, previous_in_order, rank_desc
 from skyfold.plans.network import sliding_rate_limit
 
@@ -152,3 +154,20 @@ def test_split_valid_names_failed_rules(spark):
     assert [r["id"] for r in ok.collect()] == [1]
     assert sorted(((r["id"], tuple(r["failed_rules"])) for r in bad.collect()), key=str) == sorted(
         [(2, ("positive",)), (None, ("has_id", "positive"))], key=str)
+
+
+def test_positions_across_many_chunks(spark, monkeypatch):
+    import skyfold.operators.windows as windows
+    monkeypatch.setattr(windows, "ROWS_PER_CHUNK", 7)
+    rng = random.Random(9)
+    base = dt.datetime(2024, 1, 1)
+    rows = [("hot" if i % 3 else f"g{i % 5}", base + dt.timedelta(seconds=rng.randint(0, 40)),
+             rng.choice(["a", "ab", "b", "zz", "é", None]), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, t timestamp, s string, id int").repartition(4)
+    by_time = {r["id"]: r["p"] for r in positions(df.withColumn("o", F.struct("t", "id")), ["g"], "o", "p").collect()}
+    by_text = {r["id"]: r["p"] for r in positions(df.withColumn("o", F.struct("s", "id")), ["g"], "o", "p").collect()}
+    for g in {r[0] for r in rows}:
+        grp = [r for r in rows if r[0] == g]
+        assert [by_time[r[3]] for r in sorted(grp, key=lambda r: (r[1], r[3]))] == list(range(len(grp)))
+        text_order = sorted(grp, key=lambda r: (r[2] is not None, (r[2] or "").encode(), r[3]))
+        assert [by_text[r[3]] for r in text_order] == list(range(len(grp)))
