@@ -99,3 +99,20 @@ def date_dimension(staged: DataFrame) -> DataFrame:
 def run_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return date_dimension(stage_orders(order_feed(spark, data_dir)))
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# customer history returns; the tests compare the Spark job with it.
+
+CUSTOMER_SCD2_SQL = """
+WITH snaps AS (SELECT DISTINCT * FROM customer_snapshots),
+flagged AS (
+    SELECT *, lag(name) OVER w IS DISTINCT FROM name OR lag(email) OVER w IS DISTINCT FROM email
+              OR lag(segment) OVER w IS DISTINCT FROM segment OR lag(country) OVER w IS DISTINCT FROM country
+              OR row_number() OVER w = 1 AS starts
+    FROM snaps WINDOW w AS (PARTITION BY customer_id ORDER BY snapshot_date)),
+versions AS (SELECT customer_id, name, email, segment, country, snapshot_date AS valid_from FROM flagged WHERE starts)
+SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) AS valid_to,
+       lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
+FROM versions
+"""
