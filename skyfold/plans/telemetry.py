@@ -507,3 +507,75 @@ SELECT r.cloud_RoleName, coalesce(s.n, 0) AS n, coalesce(s.mn, 0) AS "min", coal
        100 * (coalesce(s.p95, 0) - o.p95_all) / o.p95_all AS p95_overhead_percent
 FROM roles r LEFT JOIN stats s ON r.cloud_RoleName IS NOT DISTINCT FROM s.cloud_RoleName, overall o
 """
+
+ERROR_TREND_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests)
+SELECT to_timestamp(floor(epoch("timestamp") / 300) * 300) AS bin, resultCode, count(*) AS failures
+FROM app_requests, bound
+WHERE "timestamp" > bound.m - INTERVAL 24 HOUR AND "timestamp" <= bound.m AND success = false
+GROUP BY 1, 2
+"""
+
+AVAILABILITY_BY_ENDPOINT_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests)
+SELECT name, count(*) AS requests, count(*) FILTER (WHERE success) AS succeeded,
+       round(100.0 * count(*) FILTER (WHERE success) / count(*), 2) AS availability
+FROM app_requests, bound
+WHERE "timestamp" > bound.m - INTERVAL 24 HOUR AND "timestamp" <= bound.m
+GROUP BY 1
+"""
+
+FAILED_REQUESTS_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests)
+SELECT id, "timestamp", name, url, resultCode, duration, cloud_RoleName, operation_id
+FROM app_requests, bound
+WHERE "timestamp" > bound.m - INTERVAL 1 HOUR AND "timestamp" <= bound.m AND success = false
+"""
+
+SLOW_REQUESTS_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests)
+SELECT id, "timestamp", name, url, duration, resultCode
+FROM app_requests, bound
+WHERE "timestamp" > bound.m - INTERVAL 1 HOUR AND "timestamp" <= bound.m AND duration > 2000
+"""
+
+DEPENDENCY_FAILURES_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_dependencies)
+SELECT target, type, count(*) AS failures, avg(duration) AS avg_duration
+FROM app_dependencies, bound
+WHERE "timestamp" > bound.m - INTERVAL 1 HOUR AND "timestamp" <= bound.m AND success = false
+GROUP BY 1, 2
+"""
+
+CPU_BY_HOST_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM perf_samples)
+SELECT lower(Computer) AS computer, to_timestamp(floor(epoch(TimeGenerated) / 300) * 300) AS bin,
+       avg(CounterValue) AS avg_cpu
+FROM perf_samples, bound
+WHERE TimeGenerated > bound.m - INTERVAL 1 HOUR AND TimeGenerated <= bound.m
+  AND ObjectName = 'Processor' AND CounterName = '% Processor Time' AND InstanceName = '_Total'
+GROUP BY 1, 2
+HAVING count(CounterValue) > 0
+"""
+
+LOW_DISK_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM perf_samples)
+SELECT lower(Computer) AS computer, InstanceName, avg(CounterValue) AS avg_free
+FROM perf_samples, bound
+WHERE TimeGenerated > bound.m - INTERVAL 1 HOUR AND TimeGenerated <= bound.m
+  AND ObjectName = 'LogicalDisk' AND CounterName = '% Free Space'
+  AND InstanceName <> '_Total' AND InstanceName <> 'HarddiskVolume1'
+GROUP BY 1, 2
+HAVING avg(CounterValue) < 20
+"""
+
+POD_RESTARTS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM perf_samples)
+SELECT split_part(InstanceName, '/', 1) AS namespace, split_part(InstanceName, '/', 2) AS pod,
+       split_part(InstanceName, '/', 3) AS container, sum(CounterValue) AS restarts
+FROM perf_samples, bound
+WHERE TimeGenerated > bound.m - INTERVAL 1 HOUR AND TimeGenerated <= bound.m
+  AND ObjectName = 'K8SContainer' AND CounterName = 'restartCount'
+GROUP BY 1, 2, 3
+HAVING sum(CounterValue) > 0
+"""
