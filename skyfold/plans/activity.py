@@ -165,3 +165,38 @@ FROM activity_log, bound
 WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m
 GROUP BY 1, 2
 """
+
+AFTER_HOURS_ADMIN_SQL = """
+SELECT TimeGenerated, CorrelationId, OperationNameValue, InitiatedBy.user.userPrincipalName AS initiated_by,
+       ActivityStatusValue, hour(TimeGenerated) AS hour, dayofweek(TimeGenerated) AS day_of_week
+FROM activity_log
+WHERE Category = 'Audit' AND OperationNameValue IN ('Add member to role', 'Reset user password', 'Delete user')
+  AND (hour(TimeGenerated) < 8 OR hour(TimeGenerated) > 18 OR dayofweek(TimeGenerated) IN (0, 6))
+"""
+
+ROLE_CHANGES_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT TimeGenerated, CorrelationId, Caller, OperationNameValue, ActivityStatusValue, ResourceGroup
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 7 DAY AND TimeGenerated <= bound.m
+  AND contains(lower(OperationNameValue), 'roleassignments')
+"""
+
+RESOURCE_DELETIONS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT TimeGenerated, CorrelationId, Caller, OperationNameValue, ResourceGroup, Resource
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 7 DAY AND TimeGenerated <= bound.m
+  AND ActivityStatusValue = 'Success' AND ends_with(lower(OperationNameValue), '/delete')
+"""
+
+PRIVILEGED_OPERATIONS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT TimeGenerated, CorrelationId, Caller, OperationNameValue, ResourceGroup, Resource
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 7 DAY AND TimeGenerated <= bound.m
+  AND ActivityStatusValue = 'Success'
+  AND lower(OperationNameValue) IN ('microsoft.authorization/roleassignments/write',
+                                    'microsoft.keyvault/vaults/secrets/write',
+                                    'microsoft.compute/virtualmachines/delete')
+"""

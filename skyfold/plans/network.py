@@ -270,3 +270,11 @@ SELECT to_timestamp(floor(epoch(TimeGenerated) / 3600) * 3600) AS bin,
 FROM recent
 GROUP BY 1
 """
+
+DENIED_FLOWS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM net_flows)
+SELECT TimeGenerated, SrcIP_s, DestIP_s, DestPort_d, L4Protocol_s, NSGName_s, NSGRule_s, FlowDirection_s
+FROM net_flows, bound
+WHERE TimeGenerated > bound.m - INTERVAL 1 HOUR AND TimeGenerated <= bound.m
+  AND SubType_s = 'FlowLog' AND FlowStatus_s = 'D'
+"""

@@ -276,3 +276,37 @@ GROUP BY 1
 ORDER BY failures DESC, IPAddress ASC NULLS LAST
 LIMIT 10
 """
+
+BRUTE_FORCE_BY_USER_SQL = """
+SELECT lower(UserPrincipalName) AS "user", to_timestamp(floor(epoch(TimeGenerated) / 300) * 300) AS bin,
+       count(*) AS failures, count(DISTINCT IPAddress) AS distinct_addresses,
+       min(TimeGenerated) AS first_attempt, max(TimeGenerated) AS last_attempt
+FROM signins WHERE ResultType <> '0'
+GROUP BY 1, 2
+HAVING count(*) > 10
+"""
+
+SIGNIN_FAILURE_REASONS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM signins)
+SELECT lower(UserPrincipalName) AS "user", IPAddress, ResultType,
+       CASE WHEN trim(ResultDescription) <> '' THEN trim(ResultDescription) END AS ResultDescription,
+       count(*) AS failures
+FROM signins, bound
+WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m AND ResultType <> '0'
+GROUP BY 1, 2, 3, 4
+HAVING count(*) > 10
+"""
+
+GROUP_SIGNIN_ALERTS_SQL = """
+WITH alerts AS (""" + BRUTE_FORCE_SIGNINS_SQL + """),
+flagged AS (
+    SELECT *, CASE WHEN lag(last_attempt) OVER w IS NULL OR bin > lag(last_attempt) OVER w + INTERVAL 1 HOUR
+                   THEN 1 ELSE 0 END AS new_incident
+    FROM alerts WINDOW w AS (PARTITION BY IPAddress ORDER BY bin)),
+numbered AS (
+    SELECT *, sum(new_incident) OVER (PARTITION BY IPAddress ORDER BY bin ROWS UNBOUNDED PRECEDING) AS incident
+    FROM flagged)
+SELECT IPAddress, min(first_attempt) AS first_attempt, max(last_attempt) AS last_attempt, count(*) AS alerts,
+       sum(failures) AS failures
+FROM numbered GROUP BY IPAddress, incident
+"""
