@@ -209,3 +209,12 @@ GROUP BY data
 ORDER BY avg_duration DESC, executions DESC, statement
 LIMIT 10
 """
+
+HOST_CPU_WINDOWS_SQL = """
+SELECT lower(Computer) AS computer, to_timestamp(floor(epoch(TimeGenerated) / 300) * 300 + 300) AS window_end,
+       avg(CounterValue) AS avg_value, max(CounterValue) AS max_value, min(CounterValue) AS min_value,
+       count(CounterValue) AS samples
+FROM perf_samples
+WHERE ObjectName = 'Processor' AND CounterName = '% Processor Time' AND InstanceName = '_Total'
+GROUP BY 1, 2
+"""

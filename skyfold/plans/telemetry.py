@@ -579,3 +579,65 @@ WHERE TimeGenerated > bound.m - INTERVAL 1 HOUR AND TimeGenerated <= bound.m
 GROUP BY 1, 2, 3
 HAVING sum(CounterValue) > 0
 """
+
+# pN below: the smallest value with at least N% of the non-null values <= it, i.e. the
+# 1-based element ceil(n * N / 100) of the sorted values.
+
+ENDPOINT_LATENCY_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests),
+recent AS (SELECT r.* FROM app_requests r, bound WHERE "timestamp" > bound.m - INTERVAL 1 HOUR AND "timestamp" <= bound.m),
+per AS (
+    SELECT name, count(*) AS requests, list_sort(list(duration) FILTER (WHERE duration IS NOT NULL)) AS d,
+           count(duration) AS n, 100.0 * count(*) FILTER (WHERE success = false) / count(*) AS error_percent
+    FROM recent GROUP BY name),
+pct AS (
+    SELECT name, requests, error_percent,
+           list_extract(d, CAST(greatest(ceil(n * 0.5), 1) AS BIGINT)) AS p50,
+           list_extract(d, CAST(greatest(ceil(n * 0.95), 1) AS BIGINT)) AS p95,
+           list_extract(d, CAST(greatest(ceil(n * 0.99), 1) AS BIGINT)) AS p99
+    FROM per WHERE requests > 0)
+SELECT name, requests, p50, p95, p99, error_percent,
+       row_number() OVER (ORDER BY p95 DESC NULLS LAST, name ASC NULLS FIRST) AS rank
+FROM pct
+QUALIFY rank <= 20
+"""
+
+TRAFFIC_SUMMARY_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests),
+recent AS (SELECT r.* FROM app_requests r, bound WHERE "timestamp" > bound.m - INTERVAL 1 HOUR AND "timestamp" <= bound.m),
+per AS (
+    SELECT to_timestamp(floor(epoch("timestamp") / 300) * 300) AS bin, count(*) AS requests,
+           count(*) FILTER (WHERE TRY_CAST(trim(resultCode) AS INTEGER) >= 500 OR success = false) AS errors,
+           avg(duration) AS avg_duration,
+           list_sort(list(duration) FILTER (WHERE duration IS NOT NULL)) AS d, count(duration) AS n
+    FROM recent GROUP BY 1)
+SELECT bin, requests, errors, 100.0 * errors / requests AS error_percent, avg_duration,
+       list_extract(d, CAST(greatest(ceil(n * 0.95), 1) AS BIGINT)) AS p95_duration
+FROM per
+"""
+
+SLOW_PATHS_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests),
+recent AS (SELECT r.* FROM app_requests r, bound
+           WHERE "timestamp" > bound.m - INTERVAL 1 HOUR AND "timestamp" <= bound.m AND duration > 1000),
+per AS (SELECT name, count(*) AS requests, avg(duration) AS avg_duration, list_sort(list(duration)) AS d,
+               count(*) AS n FROM recent GROUP BY name)
+SELECT name, requests, avg_duration,
+       list_extract(d, CAST(greatest(ceil(n * 0.95), 1) AS BIGINT)) AS p95,
+       list_extract(d, CAST(greatest(ceil(n * 0.99), 1) AS BIGINT)) AS p99
+FROM per ORDER BY avg_duration DESC, name ASC NULLS FIRST LIMIT 10
+"""
+
+DEPENDENCY_LATENCY_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_dependencies),
+recent AS (SELECT r.* FROM app_dependencies r, bound
+           WHERE "timestamp" > bound.m - INTERVAL 1 HOUR AND "timestamp" <= bound.m),
+per AS (
+    SELECT target, name, type, count(*) AS calls, avg(duration) AS avg_duration,
+           list_sort(list(duration) FILTER (WHERE duration IS NOT NULL)) AS d, count(duration) AS n,
+           100.0 * count(*) FILTER (WHERE success = false) / count(*) AS failure_percent
+    FROM recent GROUP BY 1, 2, 3)
+SELECT target, name, type, calls, avg_duration,
+       list_extract(d, CAST(greatest(ceil(n * 0.95), 1) AS BIGINT)) AS p95_duration, failure_percent
+FROM per WHERE calls > 10
+"""
