@@ -278,3 +278,18 @@ FROM net_flows, bound
 WHERE TimeGenerated > bound.m - INTERVAL 1 HOUR AND TimeGenerated <= bound.m
   AND SubType_s = 'FlowLog' AND FlowStatus_s = 'D'
 """
+
+EXPOSED_RULES_SQL = """
+WITH rules AS (
+    SELECT id AS nsg_id, name AS nsg_name, unnest(security_rules) AS r
+    FROM resource_inventory WHERE type = 'Microsoft.Network/networkSecurityGroups'),
+ports AS (
+    SELECT nsg_id, nsg_name, r.name AS rule, r.priority AS priority, r.access AS access, r.direction AS direction,
+           r.source_address_prefix AS source,
+           unnest(list_filter(list_concat([r.destination_port_range], coalesce(r.destination_port_ranges, [])),
+                              lambda p: p IS NOT NULL)) AS port
+    FROM rules)
+SELECT nsg_id, nsg_name, rule, priority, port, source FROM ports
+WHERE access = 'Allow' AND direction = 'Inbound' AND source IN ('*', '0.0.0.0/0', 'Internet', 'Any')
+  AND (port = '*' OR port IN ('22', '3389', '23', '21', '1433', '3306', '5432', '6379', '27017'))
+"""
