@@ -641,3 +641,49 @@ SELECT target, name, type, calls, avg_duration,
        list_extract(d, CAST(greatest(ceil(n * 0.95), 1) AS BIGINT)) AS p95_duration, failure_percent
 FROM per WHERE calls > 10
 """
+
+TOP_EXCEPTIONS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM app_logs)
+SELECT ExceptionType, OuterMessage, count(*) AS occurrences
+FROM app_logs, bound
+WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m AND ExceptionType IS NOT NULL
+GROUP BY 1, 2
+ORDER BY occurrences DESC, ExceptionType, OuterMessage NULLS FIRST
+LIMIT 10
+"""
+
+SERVICE_MAP_SQL = """
+WITH ops AS (SELECT DISTINCT operation_id FROM app_requests)
+SELECT d.cloud_RoleName AS caller, d.target, d.type, count(*) AS calls,
+       count(*) FILTER (WHERE d.success = false) AS failed, avg(d.duration) AS avg_duration,
+       count(DISTINCT o.operation_id) AS operations
+FROM app_dependencies d LEFT JOIN ops o ON o.operation_id = d.operation_id
+GROUP BY 1, 2, 3
+"""
+
+LOG_VOLUME_SQL = """
+SELECT table_name, count(*) AS rows FROM (
+    SELECT 'app_requests' AS table_name FROM app_requests
+    UNION ALL SELECT 'app_dependencies' FROM app_dependencies
+    UNION ALL SELECT 'app_logs' FROM app_logs
+    UNION ALL SELECT 'perf_samples' FROM perf_samples
+    UNION ALL SELECT 'signins' FROM signins
+    UNION ALL SELECT 'activity_log' FROM activity_log
+    UNION ALL SELECT 'net_flows' FROM net_flows)
+GROUP BY 1 ORDER BY rows DESC, table_name LIMIT 10
+"""
+
+NORMALIZE_LOG_LINES_SQL = """
+SELECT TimeGenerated, lower(Host) AS host, Source,
+       CASE WHEN upper(trim(Level)) IS NULL OR upper(trim(Level)) = '' THEN 'UNKNOWN'
+            WHEN upper(trim(Level)) = 'WARNING' THEN 'WARN' ELSE upper(trim(Level)) END AS level,
+       coalesce(regexp_replace(replace(Message, chr(9), ' '), '^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$', '', 'g'), '')
+           AS message,
+       ExceptionType, OuterMessage, operation_id
+FROM (SELECT DISTINCT * FROM app_logs)
+"""
+
+LEVEL_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch(TimeGenerated) / 3600) * 3600) AS bin, Source, level, count(*) AS lines
+FROM (""" + NORMALIZE_LOG_LINES_SQL + """) GROUP BY 1, 2, 3
+"""
