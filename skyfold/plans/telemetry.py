@@ -292,7 +292,7 @@ def hourly_anomalies(reqs: DataFrame, weeks_days: int = 7, z_limit: float = 3.0)
         return counts.limit(0)
     lags = F.sequence(F.lit(0), F.lit(weeks_days))
     spread = counts.select("cloud_RoleName", "c", F.explode(lags).alias("k"), "hour").withColumn(
-        "target", F.col("hour") + F.make_dt_interval(F.col("k") * 24))
+        "target", F.col("hour") + F.make_dt_interval(days=F.col("k")))
     first_ok = bounds["lo"] + dt.timedelta(days=weeks_days)
     spread = spread.filter((F.col("target") >= F.lit(first_ok)) & (F.col("target") <= F.lit(bounds["hi"])))
     agg = spread.groupBy("cloud_RoleName", F.col("target").alias("hour")).agg(
@@ -687,3 +687,74 @@ LEVEL_COUNTS_SQL = """
 SELECT to_timestamp(floor(epoch(TimeGenerated) / 3600) * 3600) AS bin, Source, level, count(*) AS lines
 FROM (""" + NORMALIZE_LOG_LINES_SQL + """) GROUP BY 1, 2, 3
 """
+
+REQUEST_DURATION_HISTOGRAM_SQL = """
+WITH r AS (
+    SELECT CASE WHEN strpos(name, ' ') > 0 THEN substr(name, 1, strpos(name, ' ') - 1) ELSE name END AS method,
+           CASE WHEN strpos(name, ' ') > 0 THEN substr(name, strpos(name, ' ') + 1) END AS endpoint,
+           resultCode AS status, duration
+    FROM app_requests),
+bounds AS (SELECT * FROM (VALUES ('0.01', 0.01), ('0.05', 0.05), ('0.1', 0.1), ('0.25', 0.25), ('0.5', 0.5),
+                                 ('1.0', 1.0), ('2.5', 2.5), ('5.0', 5.0), ('+Inf', NULL)) AS t(le, bound))
+SELECT method, endpoint, status, le,
+       count(*) FILTER (WHERE bound IS NULL OR duration / 1000.0 <= bound) AS bucket_count,
+       count(*) AS requests, coalesce(sum(duration / 1000.0), 0) AS duration_sum_s
+FROM r CROSS JOIN bounds
+GROUP BY method, endpoint, status, le
+"""
+
+HISTOGRAM_QUANTILE_SQL = """
+WITH h AS (SELECT *, CASE WHEN le = '+Inf' THEN 'Infinity'::DOUBLE ELSE CAST(le AS DOUBLE) END AS lev
+           FROM (""" + REQUEST_DURATION_HISTOGRAM_SQL + """)),
+o AS (
+    SELECT *, lag(lev) OVER w AS b0, lag(bucket_count) OVER w AS c0,
+           max(CASE WHEN le = '+Inf' THEN bucket_count END) OVER (PARTITION BY method, endpoint, status) AS total
+    FROM h WINDOW w AS (PARTITION BY method, endpoint, status ORDER BY lev)),
+hit AS (
+    SELECT * FROM o WHERE bucket_count >= 0.99 * total
+    QUALIFY row_number() OVER (PARTITION BY method, endpoint, status ORDER BY lev) = 1)
+SELECT method, endpoint, status,
+       CASE WHEN total = 0 THEN NULL WHEN le = '+Inf' THEN 5.0
+            ELSE coalesce(b0, 0) + (lev - coalesce(b0, 0)) * (0.99 * total - coalesce(c0, 0))
+                 / (bucket_count - coalesce(c0, 0)) END AS quantile_s
+FROM hit
+"""
+
+REQUEST_ANOMALIES_SQL = """
+WITH hourly AS (SELECT cloud_RoleName, date_trunc('hour', "timestamp") AS hour, count(*) AS c
+                FROM app_requests GROUP BY 1, 2),
+bounds AS (SELECT min(hour) AS lo, max(hour) AS hi FROM hourly),
+series AS (SELECT DISTINCT cloud_RoleName FROM app_requests),
+hours AS (SELECT unnest(generate_series(lo, hi, INTERVAL 1 HOUR)) AS hour FROM bounds),
+dense AS (
+    SELECT s.cloud_RoleName, h.hour, coalesce(hourly.c, 0) AS requests
+    FROM series s CROSS JOIN hours h
+    LEFT JOIN hourly ON hourly.cloud_RoleName IS NOT DISTINCT FROM s.cloud_RoleName AND hourly.hour = h.hour),
+lagged AS (
+    SELECT *, CAST(lag(requests, 24) OVER w AS DOUBLE) AS b1, CAST(lag(requests, 48) OVER w AS DOUBLE) AS b2,
+           CAST(lag(requests, 72) OVER w AS DOUBLE) AS b3, CAST(lag(requests, 96) OVER w AS DOUBLE) AS b4,
+           CAST(lag(requests, 120) OVER w AS DOUBLE) AS b5, CAST(lag(requests, 144) OVER w AS DOUBLE) AS b6,
+           CAST(lag(requests, 168) OVER w AS DOUBLE) AS b7
+    FROM dense WINDOW w AS (PARTITION BY cloud_RoleName ORDER BY hour)),
+m AS (SELECT *, (b1 + b2 + b3 + b4 + b5 + b6 + b7) / 7 AS baseline_mean FROM lagged WHERE b7 IS NOT NULL),
+s AS (
+    SELECT *, sqrt(((b1 - baseline_mean) * (b1 - baseline_mean) + (b2 - baseline_mean) * (b2 - baseline_mean)
+                    + (b3 - baseline_mean) * (b3 - baseline_mean) + (b4 - baseline_mean) * (b4 - baseline_mean)
+                    + (b5 - baseline_mean) * (b5 - baseline_mean) + (b6 - baseline_mean) * (b6 - baseline_mean)
+                    + (b7 - baseline_mean) * (b7 - baseline_mean)) / 6) AS baseline_stdev
+    FROM m)
+SELECT cloud_RoleName, hour, requests, baseline_mean, baseline_stdev, (requests - baseline_mean) / baseline_stdev AS z
+FROM s WHERE baseline_stdev > 0 AND abs((requests - baseline_mean) / baseline_stdev) > 3
+"""
+
+METRIC_ALERTS_SQL = """
+WITH s AS (
+    SELECT lower(Computer) AS computer, TimeGenerated, CounterValue FROM perf_samples
+    WHERE ObjectName = 'Processor' AND CounterName = '% Processor Time' AND InstanceName = '_Total'
+      AND CounterValue IS NOT NULL),
+e AS (SELECT *, unnest([0, 1, 2, 3, 4]) AS k FROM s)
+SELECT computer, to_timestamp(ceil(epoch(TimeGenerated) / 60) * 60 + k * 60) AS eval_time,
+       avg(CounterValue) AS avg_value, count(*) AS samples
+FROM e GROUP BY 1, 2
+HAVING avg(CounterValue) > 80
+"""
