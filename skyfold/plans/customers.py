@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyfold.functions.casts import band
 from skyfold.operators.joins import point_in_time
 from skyfold.operators.tables import scd2
-from skyfold.plans.orders import order_feed, stage_orders
+from skyfold.plans.orders import ORDERS_STAGING_SQL, order_feed, stage_orders
 from skyfold.session import prepare
 from skyfold.sources.tables import read_table
 
@@ -116,3 +116,27 @@ SELECT *, lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) A
        lead(valid_from) OVER (PARTITION BY customer_id ORDER BY valid_from) IS NULL AS is_current
 FROM versions
 """
+
+ENRICH_ORDERS_SQL = """
+WITH staged AS (""" + ORDERS_STAGING_SQL + """),
+latest AS (
+    SELECT customer_id, segment FROM (SELECT DISTINCT * FROM customer_snapshots)
+    QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC) = 1),
+firsts AS (SELECT customer_id, min(order_date) AS first_order_date FROM staged GROUP BY 1)
+SELECT s.order_id, s.customer_id, s.order_date, s.total_amount, l.segment AS customer_tier,
+       CASE WHEN s.total_amount < 50 THEN 'low' WHEN s.total_amount < 200 THEN 'medium' ELSE 'high' END AS revenue_band,
+       f.first_order_date, CAST(date_diff('day', f.first_order_date, s.order_date) AS INTEGER) AS days_since_first,
+       s.order_date > f.first_order_date AS is_repeat_cust
+FROM staged s LEFT JOIN latest l ON l.customer_id = s.customer_id
+LEFT JOIN firsts f ON f.customer_id = s.customer_id
+"""
+
+CUSTOMER_REVENUE_POINT_IN_TIME_SQL = """
+WITH staged AS (SELECT * FROM (""" + ORDERS_STAGING_SQL + """) WHERE status = 'completed'),
+versions AS (""" + CUSTOMER_SCD2_SQL + """)
+SELECT CAST(date_trunc('month', s.order_date) AS DATE) AS order_month, v.segment, sum(s.total_amount) AS revenue,
+       count(*) AS order_count, count(DISTINCT s.customer_id) AS customers
+FROM staged s LEFT JOIN versions v ON v.customer_id = s.customer_id AND v.valid_from <= s.order_date
+     AND (v.valid_to IS NULL OR s.order_date < v.valid_to)
+GROUP BY 1, 2
+"""

@@ -758,3 +758,28 @@ SELECT computer, to_timestamp(ceil(epoch(TimeGenerated) / 60) * 60 + k * 60) AS
 FROM e GROUP BY 1, 2
 HAVING avg(CounterValue) > 80
 """
+
+LOG_ALERTS_SQL = """
+WITH r AS (
+    SELECT to_timestamp(floor(epoch("timestamp") / 300) * 300) AS window_start,
+           100.0 * count(*) FILTER (WHERE success = false) / count(*) AS error_percent,
+           list_sort(list(duration) FILTER (WHERE duration IS NOT NULL)) AS d, count(duration) AS n
+    FROM app_requests GROUP BY 1),
+p AS (SELECT *, list_extract(d, CAST(greatest(ceil(n * 0.95), 1) AS BIGINT)) AS p95 FROM r),
+lines AS (
+    SELECT to_timestamp(floor(epoch(TimeGenerated) / 300) * 300) AS window_start, count(*) AS c
+    FROM app_logs WHERE upper(trim(Level)) = 'ERROR' GROUP BY 1),
+deploys AS (
+    SELECT to_timestamp(floor(epoch(TimeGenerated) / 300) * 300 - k * 300) AS window_start, count(*) AS c
+    FROM (SELECT *, unnest([0, 1, 2]) AS k FROM activity_log
+          WHERE lower(OperationNameValue) = 'microsoft.resources/deployments/write' AND ActivityStatusValue = 'Failure')
+    GROUP BY 1)
+SELECT 'error_percent' AS rule, window_start, window_start + INTERVAL 5 MINUTE AS window_end, error_percent AS value
+FROM p WHERE error_percent > 5
+UNION ALL
+SELECT 'p95_latency', window_start, window_start + INTERVAL 5 MINUTE, p95 FROM p WHERE p95 > 2000
+UNION ALL
+SELECT 'error_lines', window_start, window_start + INTERVAL 5 MINUTE, CAST(c AS DOUBLE) FROM lines WHERE c > 10
+UNION ALL
+SELECT 'failed_deployments', window_start, window_start + INTERVAL 15 MINUTE, CAST(c AS DOUBLE) FROM deploys WHERE c > 5
+"""
