@@ -310,3 +310,14 @@ SELECT IPAddress, min(first_attempt) AS first_attempt, max(last_attempt) AS last
        sum(failures) AS failures
 FROM numbered GROUP BY IPAddress, incident
 """
+
+SIGNIN_ACTIVITY_CORRELATION_SQL = """
+WITH f AS (SELECT lower(UserPrincipalName) AS "user", count(*) AS failures FROM signins WHERE ResultType <> '0'
+           GROUP BY 1),
+o AS (SELECT lower(Caller) AS "user", count(*) AS operations,
+             count(*) FILTER (WHERE ActivityStatusValue = 'Failure') AS failed_operations
+      FROM activity_log WHERE Caller IS NOT NULL GROUP BY 1),
+j AS (SELECT f."user", failures, operations, failed_operations, failures + 2 * failed_operations + operations AS score
+      FROM f JOIN o ON o."user" = f."user" WHERE failures > 0 AND operations > 0)
+SELECT *, CAST(rank() OVER (ORDER BY score DESC) AS INTEGER) AS rank FROM j
+"""

@@ -783,3 +783,16 @@ SELECT 'error_lines', window_start, window_start + INTERVAL 5 MINUTE, CAST(c AS
 UNION ALL
 SELECT 'failed_deployments', window_start, window_start + INTERVAL 15 MINUTE, CAST(c AS DOUBLE) FROM deploys WHERE c > 5
 """
+
+HTTP_ERRORS_SQL = """
+WITH bound AS (SELECT max("timestamp") AS m FROM app_requests)
+SELECT resultCode,
+       regexp_extract(regexp_replace(url, '^[A-Za-z][A-Za-z0-9+.-]*://', ''), '^[^/?]*(/[^?]*)', 1) AS path,
+       count(*) AS requests
+FROM app_requests, bound
+WHERE "timestamp" > bound.m - INTERVAL 24 HOUR AND "timestamp" <= bound.m
+  AND TRY_CAST(trim(resultCode) AS INTEGER) >= 400
+GROUP BY 1, 2
+ORDER BY requests DESC, resultCode ASC NULLS FIRST, path ASC NULLS FIRST
+LIMIT 20
+"""
