@@ -160,3 +160,24 @@ def run_cluster_orders(spark: SparkSession, data_dir: str, files: int = 8, out_d
     out = out_dir or run_folder(spark, "clustered_orders")
     cluster(table, "order_date", "product", files).write.mode("overwrite").parquet(f"{out}/orders")
     return spark.read.parquet(f"{out}/orders").select(*TABLE_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# lake jobs return; the tests compare the Spark jobs with them.
+
+SCHEMA_EVOLUTION_APPEND_SQL = """
+WITH f AS (
+    SELECT *, CASE WHEN isfinite(TRY_CAST(trim(amount) AS DOUBLE)) THEN TRY_CAST(trim(amount) AS DOUBLE) END AS amt,
+           row_number() OVER () AS rid
+    FROM order_feed),
+snaps AS (SELECT DISTINCT customer_id, snapshot_date, segment FROM customer_snapshots),
+late AS (
+    SELECT f.order_id, f.product, f.amt AS amount, f.order_date, s.segment AS customer_tier
+    FROM f LEFT JOIN snaps s ON s.customer_id = f.customer_id AND s.snapshot_date <= CAST(f.landed_at AS DATE)
+    WHERE f.landed_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY f.rid ORDER BY s.snapshot_date DESC NULLS LAST) = 1)
+SELECT order_id, product, amt AS amount, order_date, CAST(NULL AS VARCHAR) AS customer_tier
+FROM f WHERE landed_at < TIMESTAMPTZ '2024-02-01 00:00:00+00'
+UNION ALL
+SELECT * FROM late
+"""

@@ -321,3 +321,19 @@ j AS (SELECT f."user", failures, operations, failed_operations, failures + 2 * f
       FROM f JOIN o ON o."user" = f."user" WHERE failures > 0 AND operations > 0)
 SELECT *, CAST(rank() OVER (ORDER BY score DESC) AS INTEGER) AS rank FROM j
 """
+
+WATCHLIST_SIGNINS_SQL = """
+WITH s AS (
+    SELECT *, CASE WHEN regexp_full_match(IPAddress,
+                   '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])([.](25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}')
+                   THEN CAST(split_part(IPAddress, '.', 1) AS BIGINT) * 16777216
+                        + CAST(split_part(IPAddress, '.', 2) AS BIGINT) * 65536
+                        + CAST(split_part(IPAddress, '.', 3) AS BIGINT) * 256
+                        + CAST(split_part(IPAddress, '.', 4) AS BIGINT) END AS n
+    FROM signins)
+SELECT Id, TimeGenerated, UserPrincipalName, IPAddress, ResultType,
+       CASE WHEN n BETWEEN 3405803776 AND 3405804031 THEN '203.0.113.0/24'
+            WHEN n BETWEEN 3325256704 AND 3325256959 THEN '198.51.100.0/24' END AS matched_block
+FROM s
+WHERE n BETWEEN 3405803776 AND 3405804031 OR n BETWEEN 3325256704 AND 3325256959
+"""
