@@ -253,3 +253,69 @@ def run_list_customer_orders(spark: SparkSession, data_dir: str, customer_id: st
     table = as_of_version(spark, build_table(spark, data_dir))
     return list_orders(table, customer_id, status, offset, limit).select(
         "position", "order_id", "order_date", "product", "status", "total_amount")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# batch ETL and the versioned table return; the tests compare the Spark jobs with them.
+
+CLEAN_TYPED_ORDERS_SQL = """
+SELECT order_id, customer_id, product, coalesce(status, 'unknown') AS status, coalesce(region, 'unknown') AS region,
+       TRY_CAST(trim(amount) AS DECIMAL(10, 2)) AS amount,
+       CASE WHEN regexp_full_match(trim(coalesce(quantity, '1')), '[0-9]+')
+            THEN TRY_CAST(trim(coalesce(quantity, '1')) AS INTEGER) END AS quantity,
+       round(TRY_CAST(trim(amount) AS DECIMAL(10, 2))
+             * CASE WHEN regexp_full_match(trim(coalesce(quantity, '1')), '[0-9]+')
+                    THEN TRY_CAST(trim(coalesce(quantity, '1')) AS INTEGER) END, 2) AS total_amount,
+       CAST(try_strptime(order_date, '%Y-%m-%d') AS DATE) AS order_date,
+       landed_at, source_file, CAST(landed_at AS DATE) AS batch_date
+FROM order_feed
+WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+  AND isfinite(TRY_CAST(trim(amount) AS DOUBLE)) AND TRY_CAST(trim(amount) AS DOUBLE) > 0
+  AND regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL
+"""
+
+ORDERS_BATCH_ETL_SQL = """
+SELECT order_date, product, year(order_date) AS year, month(order_date) AS month, sum(total_amount) AS daily_revenue,
+       count(*) AS order_count, avg(CAST(amount AS DOUBLE)) AS avg_order_value, sum(quantity) AS total_units_sold,
+       count(DISTINCT customer_id) AS unique_customers
+FROM (""" + CLEAN_TYPED_ORDERS_SQL + """) WHERE status = 'completed'
+GROUP BY 1, 2, 3, 4
+"""
+
+BATCH_WINNERS_SQL = """
+SELECT *, dense_rank() OVER (ORDER BY batch_date) - 1 AS version,
+       max(landed_at) OVER (PARTITION BY batch_date) AS committed_at
+FROM (""" + CLEAN_TYPED_ORDERS_SQL + """)
+QUALIFY row_number() OVER (PARTITION BY order_id, batch_date ORDER BY landed_at DESC, source_file DESC,
+                           status DESC, customer_id DESC NULLS LAST, product DESC NULLS LAST,
+                           amount DESC NULLS LAST, quantity DESC NULLS LAST, total_amount DESC NULLS LAST,
+                           order_date DESC NULLS LAST, region DESC NULLS LAST) = 1
+"""
+
+
+def merged_table_sql(through: str) -> str:
+    """The versioned table after the batches kept by ``through`` (a condition on version and committed_at)."""
+    return """
+WITH w AS (SELECT * FROM (""" + BATCH_WINNERS_SQL.replace("QUALIFY", "QUALIFY true AND") + """) WHERE """ + through + """),
+firsts AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date) = 1),
+lasts AS (SELECT * FROM w QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1)
+SELECT f.order_id, f.customer_id, f.product, l.amount, l.quantity, l.total_amount, f.order_date, l.status, f.region
+FROM firsts f JOIN lasts l ON l.order_id = f.order_id
+"""
+
+
+ORDERS_MERGE_BATCH_SQL = merged_table_sql("true")
+
+ORDERS_AS_OF_VERSION_SQL = merged_table_sql("batch_date <= DATE '2024-02-15'")
+
+ORDERS_AS_OF_TIME_SQL = merged_table_sql(
+    "version <= (SELECT max(version) FROM (" + BATCH_WINNERS_SQL
+    + ") WHERE committed_at <= TIMESTAMPTZ '2024-03-01 00:00:00+00')")
+
+LIST_CUSTOMER_ORDERS_SQL = """
+SELECT * FROM (
+    SELECT row_number() OVER (ORDER BY order_date DESC, order_id DESC) AS position, order_id, order_date, product,
+           status, total_amount
+    FROM (""" + ORDERS_MERGE_BATCH_SQL + """) WHERE customer_id = 'C0000000000' AND status = 'completed')
+WHERE position > 40 AND position <= 60
+"""
