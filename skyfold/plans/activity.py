@@ -200,3 +200,12 @@ WHERE TimeGenerated > bound.m - INTERVAL 7 DAY AND TimeGenerated <= bound.m
                                     'microsoft.keyvault/vaults/secrets/write',
                                     'microsoft.compute/virtualmachines/delete')
 """
+
+FAILED_OPERATIONS_SQL = """
+WITH bound AS (SELECT max(TimeGenerated) AS m FROM activity_log)
+SELECT TimeGenerated, CorrelationId, Caller, OperationNameValue, ResourceGroup, Resource
+FROM activity_log, bound
+WHERE TimeGenerated > bound.m - INTERVAL 24 HOUR AND TimeGenerated <= bound.m AND ActivityStatusValue = 'Failure'
+ORDER BY TimeGenerated DESC, CorrelationId ASC NULLS FIRST
+LIMIT 20
+"""

@@ -181,3 +181,9 @@ FROM f WHERE landed_at < TIMESTAMPTZ '2024-02-01 00:00:00+00'
 UNION ALL
 SELECT * FROM late
 """
+
+RAW_BATCH_LANDING_SQL = """
+SELECT CAST(landed_at AS DATE) AS batch_date, 'order_feed' AS source, count(*) AS record_count, 'v1' AS schema_version,
+       ['order_id', 'customer_id', 'product', 'amount', 'quantity', 'order_date', 'status', 'region'] AS columns
+FROM order_feed GROUP BY 1
+"""

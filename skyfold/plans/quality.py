@@ -182,3 +182,26 @@ def run_validate_arriving_files(spark: SparkSession, data_dir: str) -> DataFrame
     run_until_caught_up(stream_table(spark, data_dir, "order_feed"), "validate_arriving_files",
                         f"{out}/checkpoint", handler=handle)
     return spark.read.parquet(f"{out}/reports/batch=*").drop("batch")
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# checks return; the tests compare the Spark jobs with them.
+
+VALIDATE_ARRIVING_FILES_SQL = """
+WITH firsts AS (SELECT source_file, min(landed_at) AS landed_at FROM order_feed GROUP BY 1),
+d AS (SELECT DISTINCT * FROM order_feed),
+c AS (
+    SELECT source_file, count(*) AS rows,
+           count(*) FILTER (WHERE order_id IS NULL) AS null_order_ids,
+           count(*) FILTER (WHERE coalesce(NOT (isfinite(TRY_CAST(trim(amount) AS DOUBLE))
+                                                AND TRY_CAST(trim(amount) AS DOUBLE) > 0), true)) AS bad_amounts,
+           count(*) FILTER (WHERE NOT coalesce(regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                               AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL, false))
+               AS bad_dates,
+           count(*) FILTER (WHERE NOT coalesce(status IN ('pending', 'processing', 'completed', 'cancelled',
+                                                          'refunded', 'unknown'), false)) AS bad_statuses
+    FROM d GROUP BY 1)
+SELECT f.source_file, f.landed_at, c.rows, c.null_order_ids, c.bad_amounts, c.bad_dates, c.bad_statuses,
+       c.null_order_ids + c.bad_amounts + c.bad_dates + c.bad_statuses = 0 AS passed
+FROM firsts f JOIN c ON c.source_file = f.source_file
+"""

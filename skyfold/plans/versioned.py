@@ -319,3 +319,74 @@ SELECT * FROM (
     FROM (""" + ORDERS_MERGE_BATCH_SQL + """) WHERE customer_id = 'C0000000000' AND status = 'completed')
 WHERE position > 40 AND position <= 60
 """
+
+TABLE_HISTORY_SQL = """
+WITH src AS (SELECT batch_date, count(*) AS source_rows, max(landed_at) AS committed_at
+             FROM (""" + CLEAN_TYPED_ORDERS_SQL + """) GROUP BY 1),
+w AS (SELECT order_id, batch_date FROM (""" + BATCH_WINNERS_SQL + """)),
+firsts AS (SELECT order_id, min(batch_date) AS first_day FROM w GROUP BY 1),
+ops AS (SELECT w.batch_date, count(*) FILTER (WHERE w.batch_date = f.first_day) AS rows_inserted,
+               count(*) FILTER (WHERE w.batch_date > f.first_day) AS rows_updated
+        FROM w JOIN firsts f ON f.order_id = w.order_id GROUP BY 1)
+SELECT dense_rank() OVER (ORDER BY s.batch_date) - 1 AS version, s.batch_date, s.committed_at,
+       CASE WHEN dense_rank() OVER (ORDER BY s.batch_date) = 1 THEN 'WRITE' ELSE 'MERGE' END AS operation,
+       s.source_rows, coalesce(o.rows_inserted, 0) AS rows_inserted, coalesce(o.rows_updated, 0) AS rows_updated
+FROM src s LEFT JOIN ops o ON o.batch_date = s.batch_date
+"""
+
+INCREMENTAL_ORDERS_SQL = """
+WITH all_rows AS (""" + CLEAN_TYPED_ORDERS_SQL + """),
+early_w AS (
+    SELECT * FROM all_rows WHERE landed_at < TIMESTAMPTZ '2024-03-01 00:00:00+00'
+    QUALIFY row_number() OVER (PARTITION BY order_id, batch_date ORDER BY landed_at DESC, source_file DESC,
+                               status DESC, customer_id DESC NULLS LAST, product DESC NULLS LAST,
+                               amount DESC NULLS LAST, quantity DESC NULLS LAST, total_amount DESC NULLS LAST,
+                               order_date DESC NULLS LAST, region DESC NULLS LAST) = 1),
+ef AS (SELECT * FROM early_w QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date) = 1),
+el AS (SELECT * FROM early_w QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY batch_date DESC) = 1),
+target AS (SELECT f.order_id, f.customer_id, f.product, l.amount, l.quantity, l.total_amount, f.order_date, l.status,
+                  f.region, l.landed_at AS updated_at
+           FROM ef f JOIN el l ON l.order_id = f.order_id),
+mark AS (SELECT max(updated_at) - INTERVAL 7 DAY AS lo FROM target),
+src AS (
+    SELECT a.* FROM all_rows a, mark WHERE a.landed_at > mark.lo
+    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY landed_at DESC, source_file DESC,
+                               status DESC, customer_id DESC NULLS LAST, product DESC NULLS LAST,
+                               amount DESC NULLS LAST, quantity DESC NULLS LAST, total_amount DESC NULLS LAST,
+                               order_date DESC NULLS LAST, region DESC NULLS LAST) = 1)
+SELECT coalesce(t.order_id, s.order_id) AS order_id, coalesce(t.customer_id, s.customer_id) AS customer_id,
+       CASE WHEN t.order_id IS NOT NULL THEN t.product ELSE s.product END AS product,
+       CASE WHEN s.order_id IS NOT NULL THEN s.amount ELSE t.amount END AS amount,
+       CASE WHEN s.order_id IS NOT NULL THEN s.quantity ELSE t.quantity END AS quantity,
+       CASE WHEN s.order_id IS NOT NULL THEN s.total_amount ELSE t.total_amount END AS total_amount,
+       CASE WHEN t.order_id IS NOT NULL THEN t.order_date ELSE s.order_date END AS order_date,
+       CASE WHEN s.order_id IS NOT NULL THEN s.status ELSE t.status END AS status,
+       CASE WHEN t.order_id IS NOT NULL THEN t.region ELSE s.region END AS region,
+       CASE WHEN s.order_id IS NOT NULL THEN s.landed_at ELSE t.updated_at END AS updated_at
+FROM target t FULL OUTER JOIN src s ON s.order_id = t.order_id
+"""
+
+DAILY_ORDERS_RUN_SQL = """
+WITH merged AS (""" + merged_table_sql("batch_date <= DATE '2024-03-31'") + """),
+staged AS (
+    SELECT order_id, customer_id, product AS product_name, lower(trim(status)) AS status,
+           lower(trim(region)) AS region, amount AS unit_price, quantity, amount * quantity AS total_amount, order_date
+    FROM merged
+    WHERE order_id IS NOT NULL AND customer_id IS NOT NULL
+      AND NOT starts_with(order_id, 'TEST') AND NOT starts_with(customer_id, 'TEST')
+      AND amount > 0 AND quantity > 0 AND amount * quantity > 0
+      AND order_date BETWEEN DATE '2020-01-01' AND DATE '2024-04-01'
+      AND lower(trim(status)) IN ('pending', 'processing', 'completed', 'cancelled', 'refunded', 'unknown')),
+daily AS (
+    SELECT order_date, product_name, sum(total_amount) AS daily_revenue, count(*) AS order_count,
+           sum(quantity) AS units_sold, avg(CAST(total_amount AS DOUBLE)) AS avg_order_value,
+           count(DISTINCT customer_id) AS unique_customers
+    FROM staged WHERE status = 'completed' GROUP BY 1, 2)
+SELECT *,
+       sum(daily_revenue) OVER (PARTITION BY product_name ORDER BY order_date
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_revenue,
+       avg(CAST(daily_revenue AS DOUBLE)) OVER (PARTITION BY product_name ORDER BY order_date
+                                                ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS rolling_7d_avg_revenue,
+       rank() OVER (PARTITION BY order_date ORDER BY daily_revenue DESC) AS revenue_rank_on_date
+FROM daily
+"""
