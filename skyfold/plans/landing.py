@@ -82,3 +82,24 @@ def run_stats(runs: DataFrame, as_of=None, lookback_hours: int = 24) -> DataFram
 def run_run_stats(spark: SparkSession, data_dir: str, as_of=None) -> DataFrame:
     prepare(spark)
     return run_stats(ingest_runs(order_feed(spark, data_dir)), as_of)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# housekeeping reports return; the tests compare the Spark jobs with them.
+
+LIFECYCLE_ACTIONS_SQL = """
+WITH files AS (SELECT source_file, min(landed_at) AS landed_at FROM order_feed GROUP BY 1),
+bound AS (SELECT max(landed_at) AS m FROM files),
+aged AS (SELECT f.*, date_diff('day', CAST(f.landed_at AS DATE), CAST(bound.m AS DATE)) AS age_days FROM files f, bound),
+rules AS (SELECT * FROM (VALUES ('landing/', 'cool', 30, 1), ('landing/', 'archive', 90, 2),
+                                ('landing/', 'delete', 365, 3), ('tmp/', 'temp_cleanup', 7, 4),
+                                ('temp/', 'temp_cleanup', 7, 4)) AS t(prefix, action, min_age, strength)),
+hits AS (
+    SELECT a.*, r.action, r.prefix, r.strength FROM aged a
+    LEFT JOIN rules r ON starts_with(a.source_file, r.prefix) AND a.age_days > r.min_age
+    QUALIFY row_number() OVER (PARTITION BY a.source_file ORDER BY r.strength DESC NULLS LAST, r.action DESC,
+                               r.prefix DESC) = 1)
+SELECT source_file, landed_at, CAST(age_days AS INTEGER) AS age_days, coalesce(action, 'none') AS action,
+       prefix AS matched_prefix
+FROM hits
+"""

@@ -293,3 +293,48 @@ SELECT nsg_id, nsg_name, rule, priority, port, source FROM ports
 WHERE access = 'Allow' AND direction = 'Inbound' AND source IN ('*', '0.0.0.0/0', 'Internet', 'Any')
   AND (port = '*' OR port IN ('22', '3389', '23', '21', '1433', '3306', '5432', '6379', '27017'))
 """
+
+FLOW_RULE_MATCH_SQL = """
+WITH flows AS (SELECT *, row_number() OVER () AS rid,
+                      CASE WHEN regexp_full_match(trim(SrcIP_s),
+                           '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])([.](25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}')
+                           THEN CAST(split_part(trim(SrcIP_s), '.', 1) AS BIGINT) * 16777216
+                                + CAST(split_part(trim(SrcIP_s), '.', 2) AS BIGINT) * 65536
+                                + CAST(split_part(trim(SrcIP_s), '.', 3) AS BIGINT) * 256
+                                + CAST(split_part(trim(SrcIP_s), '.', 4) AS BIGINT) END AS src_n
+               FROM net_flows WHERE SubType_s = 'FlowLog'),
+rules AS (
+    SELECT lower(name) AS nsg, unnest(security_rules) AS r
+    FROM resource_inventory WHERE type = 'Microsoft.Network/networkSecurityGroups'),
+entries AS (
+    SELECT nsg, r.name AS rule, r.priority AS priority, r.access AS access,
+           CASE lower(r.direction) WHEN 'inbound' THEN 'I' WHEN 'outbound' THEN 'O' END AS dir,
+           lower(r.protocol) AS proto, r.source_address_prefix AS source,
+           unnest(list_filter(list_concat([r.destination_port_range], coalesce(r.destination_port_ranges, [])),
+                              lambda p: p IS NOT NULL)) AS port
+    FROM rules),
+cidrs AS (
+    SELECT *, CASE WHEN regexp_full_match(trim(source), '[0-9.]+/([0-9]|[12][0-9]|3[0-2])')
+                    AND regexp_full_match(split_part(trim(source), '/', 1),
+                        '(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])([.](25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])){3}')
+                   THEN CAST(split_part(split_part(trim(source), '/', 1), '.', 1) AS BIGINT) * 16777216
+                        + CAST(split_part(split_part(trim(source), '/', 1), '.', 2) AS BIGINT) * 65536
+                        + CAST(split_part(split_part(trim(source), '/', 1), '.', 3) AS BIGINT) * 256
+                        + CAST(split_part(split_part(trim(source), '/', 1), '.', 4) AS BIGINT) END AS base,
+              CAST(pow(2, 32 - TRY_CAST(split_part(trim(source), '/', 2) AS INTEGER)) AS BIGINT) AS size
+    FROM entries),
+bounded AS (SELECT *, base - base % size AS lo, base - base % size + size - 1 AS hi FROM cidrs),
+cand AS (
+    SELECT f.rid, e.rule, e.priority, e.access
+    FROM flows f JOIN bounded e ON e.nsg = lower(f.NSGName_s) AND e.dir = f.FlowDirection_s
+    WHERE (e.proto = '*' OR e.proto = CASE f.L4Protocol_s WHEN 'T' THEN 'tcp' WHEN 'U' THEN 'udp' END)
+      AND (e.source IN ('*', 'Internet', 'Any') OR f.src_n BETWEEN e.lo AND e.hi)
+      AND (e.port = '*'
+           OR (f.DestPort_d = floor(f.DestPort_d) AND TRY_CAST(e.port AS BIGINT) = CAST(f.DestPort_d AS BIGINT))
+           OR (contains(e.port, '-') AND f.DestPort_d = floor(f.DestPort_d)
+               AND CAST(f.DestPort_d AS BIGINT) BETWEEN TRY_CAST(split_part(e.port, '-', 1) AS BIGINT)
+                                                    AND TRY_CAST(regexp_extract(e.port, '[^-]*$') AS BIGINT)))),
+best AS (SELECT * FROM cand QUALIFY row_number() OVER (PARTITION BY rid ORDER BY priority, rule, access) = 1)
+SELECT f.TimeGenerated, f.SrcIP_s, f.DestIP_s, f.DestPort_d, f.NSGName_s, b.rule, b.priority, b.access
+FROM flows f LEFT JOIN best b ON b.rid = f.rid
+"""

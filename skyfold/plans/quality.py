@@ -205,3 +205,34 @@ SELECT f.source_file, f.landed_at, c.rows, c.null_order_ids, c.bad_amounts, c.ba
        c.null_order_ids + c.bad_amounts + c.bad_dates + c.bad_statuses = 0 AS passed
 FROM firsts f JOIN c ON c.source_file = f.source_file
 """
+
+ORDERS_QUALITY_GATE_SQL = """
+WITH n AS (SELECT count(*) AS n FROM order_feed),
+a AS (
+    SELECT CASE WHEN count(*) >= 1 THEN 0 ELSE 1 END AS a1,
+           count(*) FILTER (WHERE order_id IS NULL) AS a2,
+           count(order_id) - count(DISTINCT order_id) AS a3,
+           count(*) FILTER (WHERE coalesce(NOT (isfinite(TRY_CAST(trim(amount) AS DOUBLE))
+                                                AND TRY_CAST(trim(amount) AS DOUBLE) > 0), true)) AS a4,
+           count(*) FILTER (WHERE NOT coalesce(product IN ('Widget A', 'Widget B', 'Widget C', 'Gadget Pro',
+                                                           'Gadget Lite', 'Super Widget'), false)) AS a5,
+           count(*) FILTER (WHERE NOT coalesce(regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                               AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL, false)) AS a6,
+           count(*) FILTER (WHERE NOT coalesce(status IN ('pending', 'processing', 'completed', 'cancelled',
+                                                          'refunded', 'unknown'), false)) AS a7,
+           count(*) FILTER (WHERE customer_id IS NULL) AS a8
+    FROM order_feed),
+checks AS (
+    SELECT * FROM (VALUES (1, 'row_count'), (2, 'order_id_not_null'), (3, 'order_id_unique'),
+                          (4, 'amount_positive'), (5, 'product_in_set'), (6, 'order_date_valid'),
+                          (7, 'status_in_set'), (8, 'customer_id_not_null')) AS t(check_order, name)),
+rows AS (
+    SELECT c.check_order, c.name,
+           CASE c.check_order WHEN 1 THEN a1 WHEN 2 THEN a2 WHEN 3 THEN a3 WHEN 4 THEN a4 WHEN 5 THEN a5
+                              WHEN 6 THEN a6 WHEN 7 THEN a7 ELSE a8 END AS affected_rows, n.n
+    FROM checks c, a, n)
+SELECT CAST(check_order AS INTEGER) AS check_order, name,
+       CASE WHEN check_order = 5 THEN n > 0 AND (n - affected_rows) / n >= 0.99 ELSE affected_rows = 0 END AS passed,
+       affected_rows, CASE WHEN n = 0 THEN 0 ELSE 100.0 * affected_rows / n END AS affected_pct
+FROM rows
+"""
