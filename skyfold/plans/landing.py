@@ -103,3 +103,31 @@ SELECT source_file, landed_at, CAST(age_days AS INTEGER) AS age_days, coalesce(a
        prefix AS matched_prefix
 FROM hits
 """
+
+RUN_STATS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM order_feed),
+checks AS (
+    SELECT source_file,
+           count(*) FILTER (WHERE order_id IS NULL)
+           + count(*) FILTER (WHERE coalesce(NOT (isfinite(TRY_CAST(trim(amount) AS DOUBLE))
+                                                  AND TRY_CAST(trim(amount) AS DOUBLE) > 0), true))
+           + count(*) FILTER (WHERE NOT coalesce(regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                                 AND try_strptime(order_date, '%Y-%m-%d') IS NOT NULL, false))
+           + count(*) FILTER (WHERE NOT coalesce(status IN ('pending', 'processing', 'completed', 'cancelled',
+                                                            'refunded', 'unknown'), false)) AS bad
+    FROM d GROUP BY 1),
+runs AS (
+    SELECT f.source_file, min(landed_at) AS started_at,
+           CAST(epoch_us(max(landed_at)) - epoch_us(min(landed_at)) AS DOUBLE) / 1000.0 AS duration_ms,
+           CASE WHEN any_value(c.bad) = 0 THEN 'Succeeded' ELSE 'Failed' END AS status
+    FROM order_feed f JOIN checks c ON c.source_file = f.source_file GROUP BY 1),
+bound AS (SELECT max(started_at) AS m FROM runs),
+recent AS (SELECT r.* FROM runs r, bound WHERE started_at > bound.m - INTERVAL 24 HOUR AND started_at <= bound.m)
+SELECT count(*) AS runs, count(*) FILTER (WHERE status = 'Succeeded') AS succeeded,
+       count(*) FILTER (WHERE status = 'Failed') AS failed,
+       avg(nullif(duration_ms, 0)) AS avg_duration_ms, min(nullif(duration_ms, 0)) AS min_duration_ms,
+       max(nullif(duration_ms, 0)) AS max_duration_ms,
+       coalesce(round(100.0 * count(*) FILTER (WHERE status = 'Succeeded') / nullif(count(*), 0), 1), 0)
+           AS success_percent
+FROM recent
+"""
