@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from skyfold.functions.casts import finite_float
 from skyfold.operators.joins import checked_broadcast, intervals, point_in_time
 from skyfold.operators.tables import check_additive
+from skyfold.operators.windows import positions
 from skyfold.plans.orders import BUSINESS_COLUMNS, order_feed, typed_copy
 from skyfold.plans.customers import snapshots
 from skyfold.session import prepare, run_folder
@@ -143,8 +144,8 @@ def cluster(df: DataFrame, date_col: str, key_col: str, files: int) -> DataFrame
     Range partitioning on the Z value cuts the curve into ``files`` pieces.
     """
     keys = df.select(key_col).distinct()
-    # One row per distinct key: the global ordering is over the key catalogue only.
-    ranked = keys.withColumn("_key_rank", F.dense_rank().over(Window.orderBy(F.col(key_col).asc_nulls_first())) - 1)
+    # Keys are distinct, so a key's exact position is its dense rank (nulls first).
+    ranked = positions(keys, [], key_col, "_key_rank")
     coded = df.join(checked_broadcast(ranked), df[key_col].eqNullSafe(ranked[key_col]), "left") \
         .drop(ranked[key_col])
     days = F.coalesce(F.datediff(F.col(date_col), F.lit(dt.date(1970, 1, 1))), F.lit(0))
