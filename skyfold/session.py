@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -40,13 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that persist intermediate tables (lake zones, versioned tables,
     stream sinks and checkpoints) write below it, so they survive the loss of
-    an executor and never use a machine-local folder.
+    an executor and never use a machine-local folder. Only a session that runs
+    on one machine gets a temporary folder where none is set.
     """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    context = spark.sparkContext
+    root = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder"
-        )
+        if not re.fullmatch(r"local(\[[^\]]*\])?", context.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="skyfold-"))
+        root = context.getCheckpointDir()
     return root.rstrip("/")
 
 
