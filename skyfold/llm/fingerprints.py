@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.llm.hashing import scrambled
 from skyfold.sources.tables import read_table
 
 LEVELS = 3
@@ -30,13 +31,6 @@ _U = np.uint64
 _PLACES = (np.random.default_rng(7).integers(1, 2**63, 64, dtype="u8") << _U(1)) | _U(1)
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    """A bijective scramble of 64-bit numbers (the finalizer of a common random generator)."""
-    x = (x ^ (x >> _U(30))) * _U(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> _U(27))) * _U(0x94D049BB133111EB)
-    return x ^ (x >> _U(31))
-
-
 def _tossed(x: np.ndarray) -> np.ndarray:
     """Labels that differ from their left neighbours: twice the lowest differing bit's place, plus that bit."""
     differing = x[1:] ^ x[:-1]
@@ -48,16 +42,16 @@ def parse_level(symbols: np.ndarray) -> np.ndarray:
     """Names of the phrases of a sequence of 64-bit symbols."""
     first = np.flatnonzero(np.concatenate(([True], symbols[1:] != symbols[:-1])))
     runs = np.diff(first, append=len(symbols)).astype("u8")
-    x = _mixed(symbols[first] + runs * _U(0x9E3779B97F4A7C15))  # a run of one symbol counts as one symbol
+    x = scrambled(symbols[first] + runs * _U(0x9E3779B97F4A7C15))  # a run of one symbol counts as one symbol
     if len(x) < 3:
-        return _mixed((x * _PLACES[:len(x)]).sum(keepdims=True))
+        return scrambled((x * _PLACES[:len(x)]).sum(keepdims=True))
     labels = x
     for _ in range(4):
         labels = _tossed(labels)
     least = np.flatnonzero((labels[1:-1] < labels[:-2]) & (labels[1:-1] <= labels[2:])) + 1
     starts = np.concatenate(([0], least))
     place = np.arange(len(x)) - np.repeat(starts, np.diff(starts, append=len(x)))
-    return _mixed(np.add.reduceat(x * _PLACES[place % len(_PLACES)], starts))
+    return scrambled(np.add.reduceat(x * _PLACES[place % len(_PLACES)], starts))
 
 
 def fingerprint(text: str, levels: int = LEVELS) -> np.ndarray:
