@@ -54,6 +54,13 @@ def to_utc_timestamp_literal(value) -> Column:
     return F.to_timestamp(F.lit(str(value)))
 
 
+def utc(value: dt.datetime | str) -> dt.datetime:
+    """A time with its zone, so that it means the same wherever the driver runs; without a zone it is UTC."""
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value.replace("Z", "+00:00"))
+    return value.replace(tzinfo=dt.timezone.utc) if value.tzinfo is None else value
+
+
 def default_as_of(df: DataFrame, ts: str):
     """The greatest value of a time column: one small aggregate, brought to the driver."""
     return df.agg(F.max(ts).alias("m")).first()["m"]
@@ -69,12 +76,8 @@ def since(df: DataFrame, ts: str, lookback, as_of=None) -> DataFrame:
         as_of = default_as_of(df, ts)
         if as_of is None:
             return df.limit(0)
-    if isinstance(as_of, dt.datetime) and as_of.tzinfo is not None:
-        as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
-    if isinstance(as_of, str):
-        as_of = dt.datetime.fromisoformat(as_of.replace("Z", "+00:00"))
-        if as_of.tzinfo is not None:
-            as_of = as_of.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        as_of = as_of.astimezone(dt.timezone.utc)  # Spark returns times in the driver's zone
+    as_of = utc(as_of)
     lo = as_of - parse_span(lookback)
     return df.filter((F.col(ts) > F.lit(lo)) & (F.col(ts) <= F.lit(as_of)))
 

@@ -1,32 +1,19 @@
-"""Joins: star joins with size-checked broadcasts, anti and semi joins, range joins."""
+"""Joins: star joins, anti and semi joins, range joins."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a side may hold to be broadcast explicitly.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast a side only if it holds at most max_rows rows, else leave it to a shuffle join.
-
-    The check reads at most max_rows + 1 rows, so it stays cheap whatever the size.
-    """
-    small = df.limit(max_rows + 1).count() <= max_rows
-    return F.broadcast(df) if small else df
-
-
 def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
     return left.join(right, on, how)
 
 
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Enrich a fact table from small dimensions (broadcast when their size allows)."""
+    """Enrich a fact table from small dimensions (Spark broadcasts those whose bytes allow it)."""
     out = fact
     for dim, on in dims:
-        out = out.join(checked_broadcast(dim), on, "left")
+        out = out.join(dim, on, "left")
     return out
 
 
@@ -40,10 +27,10 @@ def match_ranges(events: DataFrame, ranges: DataFrame, value: Column, lo: str, h
                  how: str = "inner") -> DataFrame:
     """Non-equi join of each event to the ranges [lo, hi] holding its value.
 
-    The range table must be small (watch lists, rule tables); it is broadcast
-    after a size check, so the event side is never shuffled.
+    Meant for small range tables (watch lists, rule tables), which Spark
+    broadcasts, so the event side is never shuffled.
     """
-    return events.join(checked_broadcast(ranges), value.between(F.col(lo), F.col(hi)), how)
+    return events.join(ranges, value.between(F.col(lo), F.col(hi)), how)
 
 
 def point_in_time(facts: DataFrame, versions: DataFrame, key: str, at: Column,
@@ -79,20 +66,21 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
     return left.join(renamed, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
-def ancestors(scopes: DataFrame, id_col: str = "id", parent_col: str = "parent_id", max_depth: int = 64) -> DataFrame:
+def ancestors(scopes: DataFrame, id_col: str = "id", parent_col: str = "parent_id") -> DataFrame:
     """Every (scope, ancestor-or-self, distance) pair of a scope tree; ids compared case-insensitively.
 
     One join per tree level walks all chains up at once, so the rounds equal
     the tree depth (a handful for management groups, subscriptions, groups
-    and resources). Each round is checkpointed; a cycle stops at max_depth.
+    and resources). Each round is checkpointed. Rounds end when no new pair
+    appears, so a cycle gives each of its members once.
     """
     nodes = scopes.select(F.lower(id_col).alias("_id"), F.lower(parent_col).alias("_parent")).distinct()
     links = nodes.filter(F.col("_parent").isNotNull()).select(F.col("_id").alias("_from"), F.col("_parent").alias("_to"))
     pairs = nodes.select(F.col("_id").alias("scope"), F.col("_id").alias("ancestor"), F.lit(0).alias("distance"))
     frontier = pairs.checkpoint()
-    for _ in range(max_depth):
+    while True:
         step = frontier.join(links, F.col("ancestor") == F.col("_from")).select(
-            "scope", F.col("_to").alias("ancestor"), (F.col("distance") + 1).alias("distance")).checkpoint()
+            "scope", F.col("_to").alias("ancestor"), (F.col("distance") + 1).alias("distance")).join(pairs, ["scope", "ancestor"], "left_anti").checkpoint()
         if step.limit(1).count() == 0:
             break
         pairs = pairs.unionByName(step)

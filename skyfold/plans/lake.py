@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from skyfold.functions.casts import finite_float
-from skyfold.operators.joins import checked_broadcast, intervals, point_in_time
+from skyfold.operators.joins import intervals, point_in_time
 from skyfold.operators.tables import check_additive
 from skyfold.operators.windows import positions
 from skyfold.plans.orders import BUSINESS_COLUMNS, order_feed, typed_copy
@@ -36,7 +36,9 @@ def land_batches(raw: DataFrame, zone: str, source: str = "order_feed", schema_v
     batches = raw.withColumn("batch_date", day).withColumns(
         {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
     (spread_for_folders(batches.drop("batch_date"), ["year", "month", "day"]).write.mode("overwrite")
-     .option("header", True).partitionBy("year", "month", "day").csv(zone))
+     .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+              timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .partitionBy("year", "month", "day").csv(zone))
     manifest = batches.groupBy("batch_date", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("record_count")).select(
         "batch_date", F.lit(source).alias("source"), "record_count",
@@ -75,7 +77,7 @@ def append_with_new_column(spark: SparkSession, path: str, old: DataFrame, new:
     return spark.read.schema(merged).option("mergeSchema", True).parquet(path)
 
 
-def run_schema_evolution_append(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 2, 1),
+def run_schema_evolution_append(spark: SparkSession, data_dir: str, cutoff: dt.datetime = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc),
                                 path: str | None = None) -> DataFrame:
     prepare(spark)
     raw = order_feed(spark, data_dir)
@@ -139,19 +141,20 @@ def interleave_bits(x: Column, y: Column, bits: int = 16) -> Column:
 def cluster(df: DataFrame, date_col: str, key_col: str, files: int) -> DataFrame:
     """Lay rows out in Z-order of (date, key) so each file spans a narrow range of both.
 
-    The key is replaced by its rank among the distinct keys (a table of one
-    row per key, broadcast after a size check); dates by days since epoch.
+    Both columns are replaced by the rank of their value among the distinct
+    ones, stretched over 65,536 steps, so that neither outweighs the other.
     Range partitioning on the Z value cuts the curve into ``files`` pieces.
     """
-    keys = df.select(key_col).distinct()
-    # Keys are distinct, so a key's exact position is its dense rank (nulls first).
-    ranked = positions(keys, [], key_col, "_key_rank")
-    coded = df.join(checked_broadcast(ranked), df[key_col].eqNullSafe(ranked[key_col]), "left") \
-        .drop(ranked[key_col])
-    days = F.coalesce(F.datediff(F.col(date_col), F.lit(dt.date(1970, 1, 1))), F.lit(0))
-    z = interleave_bits(days.bitwiseAND(0xFFFF), F.col("_key_rank").bitwiseAND(0xFFFF))
+    coded = df
+    for col, name in ((date_col, "_date_step"), (key_col, "_key_step")):
+        # Values are distinct, so a value's exact position is its dense rank (nulls first).
+        ranked = positions(df.select(col).distinct(), [], col, "_rank")
+        n = ranked.count()
+        steps = ranked.select(F.col(col).alias("_value"), F.floor(F.col("_rank") * 65536 / max(n, 1)).alias(name))
+        coded = coded.join(steps, F.col(col).eqNullSafe(F.col("_value")), "left").drop("_value")
+    z = interleave_bits(F.col("_date_step"), F.col("_key_step"))
     return coded.withColumn("_z", z).repartitionByRange(files, "_z").sortWithinPartitions("_z") \
-        .drop("_z", "_key_rank")
+        .drop("_z", "_date_step", "_key_step")
 
 
 def run_cluster_orders(spark: SparkSession, data_dir: str, files: int = 8, out_dir: str | None = None) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from skyfold.functions.stats import count_if
 from skyfold.functions.text import clip
@@ -16,6 +15,7 @@ from skyfold.functions.time import bin_start
 from skyfold.operators.windows import previous_in_order
 from skyfold.session import prepare, run_folder
 from skyfold.sources.tables import read_table, stream_table
+from skyfold.streaming.runner import run_until_caught_up
 
 
 def run_slowest_sql_statements(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
@@ -123,40 +123,39 @@ def run_restart_counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return restart_counter_rate(read_table(spark, data_dir, "perf_samples"))
 
 
-HOST_WINDOW_SCHEMA = StructType([
-    StructField("computer", StringType()), StructField("window_end", TimestampType()),
-    StructField("avg_value", DoubleType()), StructField("max_value", DoubleType()),
-    StructField("min_value", DoubleType()), StructField("samples", LongType()), StructField("batch_id", LongType()),
-])
+HOST_WINDOW_SCHEMA = "computer string, window_end timestamp, total double, max_value double, min_value double, samples long"
 
 
-def host_cpu_stream(samples: DataFrame, size: str = "5 minutes", lateness: str = "1 hour") -> DataFrame:
-    """Tumbling windows of total CPU per host; samples later than ``lateness`` behind the stream are dropped."""
+def host_cpu_partials(samples: DataFrame, size: str = "5 minutes") -> DataFrame:
+    """Total CPU per host and tumbling window as parts that can be merged: sum, greatest, least and count."""
     cpu = samples.filter((F.col("ObjectName") == "Processor") & (F.col("CounterName") == "% Processor Time")
-                         & (F.col("InstanceName") == "_Total")).withWatermark("TimeGenerated", lateness)
+                         & (F.col("InstanceName") == "_Total"))
     return cpu.groupBy(F.lower("Computer").alias("computer"), F.window("TimeGenerated", size).alias("w")).agg(
-        F.avg("CounterValue").alias("avg_value"), F.max("CounterValue").alias("max_value"),
+        F.sum("CounterValue").alias("total"), F.max("CounterValue").alias("max_value"),
         F.min("CounterValue").alias("min_value"), F.count("CounterValue").alias("samples")).select(
-        "computer", F.col("w.end").alias("window_end"), "avg_value", "max_value", "min_value", "samples")
+        "computer", F.col("w.end").alias("window_end"), "total", "max_value", "min_value", "samples")
+
+
+def merge_host_windows(parts: DataFrame) -> DataFrame:
+    merged = parts.groupBy("computer", "window_end").agg(
+        F.sum("total").alias("total"), F.max("max_value").alias("max_value"), F.min("min_value").alias("min_value"),
+        F.sum("samples").alias("samples"))
+    return merged.select("computer", "window_end", F.try_divide("total", "samples").alias("avg_value"), "max_value", "min_value", "samples")
 
 
 def run_host_cpu_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the window stream over the counter table in update mode; the newest update per window is final."""
+    """Follow the counter table as a stream, write each batch's partial windows, and merge them on read.
+
+    No watermark is needed: a sample that comes hours late adds another part to its window.
+    """
     prepare(spark)
     out = run_folder(spark, "host_cpu_windows")
-    stream = host_cpu_stream(stream_table(spark, data_dir, "perf_samples"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(
-            f"{out}/updates/batch={batch_id}")
-
-    query = (stream.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-             .trigger(availableNow=True).foreachBatch(handle).start())
-    query.awaitTermination()
-    updates = spark.read.schema(HOST_WINDOW_SCHEMA).parquet(f"{out}/updates/batch=*")
-    latest = updates.groupBy("computer", "window_end").agg(
-        F.max(F.struct("batch_id", "avg_value", "max_value", "min_value", "samples")).alias("u"))
-    return latest.select("computer", "window_end", "u.avg_value", "u.max_value", "u.min_value", "u.samples")
+        host_cpu_partials(batch).write.mode("overwrite").parquet(f"{out}/parts/batch={batch_id}")
+
+    run_until_caught_up(stream_table(spark, data_dir, "perf_samples"), "host_cpu_windows", f"{out}/checkpoint", handler=handle)
+    return merge_host_windows(spark.read.schema(HOST_WINDOW_SCHEMA).parquet(f"{out}/parts/batch=*"))
 
 
 # Reference SQL (DuckDB dialect, tables as views under their names) stating what

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from skyfold.functions.net import cidr_bounds, ipv4_to_long
 from skyfold.functions.stats import count_if
 from skyfold.functions.time import bin_start, since
-from skyfold.operators.joins import checked_broadcast
 from skyfold.session import prepare
 from skyfold.sources.tables import read_table
 
@@ -145,7 +144,7 @@ def flow_rule_match(flow_rows: DataFrame, inventory: DataFrame) -> DataFrame:
     covers = ((proto == "*") | (proto == flow_proto)) & (
         F.col("source").isin("*", "Internet", "Any") | src.between(F.col("_src_lo"), F.col("_src_hi"))
     ) & port_covers(F.col("port"), F.col("DestPort_d"))
-    cand = signatures.join(checked_broadcast(entries),
+    cand = signatures.join(entries,
                            (F.col("_nsg") == F.col("_rule_nsg")) & (F.col("FlowDirection_s") == F.col("_dir")))
     best = cand.filter(covers).groupBy(*sig_cols).agg(
         F.min(F.struct("priority", "rule", "access")).alias("_best"))

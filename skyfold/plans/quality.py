@@ -43,8 +43,9 @@ class QualityGateFailed(RuntimeError):
 
 def row_count_between(lo: int = 1, hi: int | None = None) -> Check:
     """Row count in [lo, hi]; affected is 1 on failure."""
-    ok = (row_count() >= lo) & (row_count() <= hi) if hi is not None else (row_count() >= lo)
-    return Check("row_count", F.lit(0), lambda a, n: ok)
+    n = F.count(F.lit(1))
+    ok = (n >= lo) & (n <= hi) if hi is not None else (n >= lo)
+    return Check("row_count", F.when(ok, 0).otherwise(1))
 
 
 def not_null(col: str, name: str | None = None) -> Check:

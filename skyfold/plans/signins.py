@@ -181,8 +181,8 @@ SEVERITY_ORDER = {"High": 1, "Medium": 2, "Low": 3}
 
 
 def run_incident_triage(spark: SparkSession, data_dir: str, as_of=None, open_for="24 hours",
-                        k: int = 20) -> DataFrame:
-    """Incidents from the sign-in detections, newest open first within severity.
+                        k: int = 50) -> DataFrame:
+    """The k newest open incidents from the sign-in detections, the most severe first.
 
     Brute-force incidents (entity: the address) and impossible-travel hits
     (entity: the user) form one incident list. Severity follows the failures
@@ -210,7 +210,8 @@ def run_incident_triage(spark: SparkSession, data_dir: str, as_of=None, open_for
     counts = incidents.groupBy("severity", "status").agg(F.count(F.lit(1)).alias("incidents_like_this"))
     rank = F.create_map(*[x for kv in SEVERITY_ORDER.items() for x in (F.lit(kv[0]), F.lit(kv[1]))])[F.col("severity")]
     opened = incidents.filter(F.col("status") == "Open").join(F.broadcast(counts), ["severity", "status"])
-    return opened.orderBy(rank, F.col("last_attempt").desc(), "incident_id").limit(k).select(
+    newest = opened.orderBy(F.col("last_attempt").desc(), "incident_id").limit(k)
+    return newest.orderBy(rank, F.col("last_attempt").desc(), "incident_id").select(
         "incident_id", "title", "severity", "status", "primary_entity", "entity_type",
         "first_attempt", "last_attempt", "failures", "incidents_like_this")
 

@@ -162,7 +162,7 @@ def run_orders_as_of_version(spark: SparkSession, data_dir: str, day: dt.date =
     return as_of_version(spark, table, version_of_day(spark, table, day)).select(*TABLE_COLUMNS)
 
 
-def run_orders_as_of_time(spark: SparkSession, data_dir: str, ts: dt.datetime = dt.datetime(2024, 3, 1)) -> DataFrame:
+def run_orders_as_of_time(spark: SparkSession, data_dir: str, ts: dt.datetime = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     table = build_table(spark, data_dir)
     return as_of_time(spark, table, ts).select(*TABLE_COLUMNS)
 
@@ -186,7 +186,7 @@ def incremental_merge(target: DataFrame, source: DataFrame, lookback_days: int =
 
 
 def run_incremental_orders(spark: SparkSession, data_dir: str,
-                           target_before: dt.datetime = dt.datetime(2024, 3, 1)) -> DataFrame:
+                           target_before: dt.datetime = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)) -> DataFrame:
     table = build_table(spark, data_dir, landed_before=target_before)
     target = as_of_version(spark, table).withColumn("updated_at", F.col("landed_at")).select(*TABLE_COLUMNS, "updated_at")
     source = merge_source(order_feed(spark, data_dir))
