@@ -40,7 +40,7 @@ _BAND_PLACES = (np.random.default_rng(23).integers(1, 2**63, (BANDS, ROWS), dtyp
 
 
 def probability_minhash(elements: np.ndarray, weights: np.ndarray, registers: int = _REGISTERS) -> np.ndarray:
-    """The element that wins each register."""
+    """The element that wins each register; there are 2,048 registers at most."""
     best, winner = np.full(registers, np.inf), np.zeros(registers, "u8")
     racing, clock, turn = np.arange(len(elements)), np.zeros(len(elements)), 0
     while len(racing):

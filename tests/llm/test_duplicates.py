@@ -36,11 +36,11 @@ def test_components_of_chains_and_stars(spark):
 def test_registers_agree_by_probability_jaccard():
     rng = np.random.default_rng(1)
     elements = rng.integers(1, 2**63, 300, dtype="u8")
-    a, b = probability_minhash(elements[:250], np.ones(250), 4000), probability_minhash(elements[50:], np.ones(250), 4000)
+    a, b = probability_minhash(elements[:250], np.ones(250), 2000), probability_minhash(elements[50:], np.ones(250), 2000)
     assert abs((a == b).mean() - 200 / 300) < 0.03
     heavy = np.ones(300)
     heavy[:50] = 4
-    c, d = probability_minhash(elements, heavy, 4000), probability_minhash(elements[50:], np.ones(250), 4000)
+    c, d = probability_minhash(elements, heavy, 2000), probability_minhash(elements[50:], np.ones(250), 2000)
     assert abs((c == d).mean() - 250 / 450) < 0.03
 
 

@@ -70,5 +70,5 @@ def test_plan_is_close_to_the_least(spark):
     counts = np.bincount(np.random.default_rng(1).integers(1, 1025, 200_000), minlength=1025)
     plan = plan_sequences(counts, 1024)
     assert len(plan) < 20_000
-    n = max(s + (counts[l] - f + u - 1) // u for l, f, s, u, _ in plan.tolist() if True and f == max(plan[plan[:, 0] == l, 1]))
+    n = max(s + (counts[l] - f + u - 1) // u for l, f, s, u, _ in plan.tolist() if f == max(plan[plan[:, 0] == l, 1]))
     assert n <= 1.002 * (counts * np.arange(1025)).sum() / 1024 + 1
