@@ -6,8 +6,9 @@ arrival wins a register, and the race ends when no later arrival can win. Two te
 the probability Jaccard similarity of their weighted sets.
 
 Bands of four registers put texts into buckets. In each bucket all texts are first compared with one of
-them; only texts that are still in different groups after that are compared with each other, so a large
-group of copies costs one comparison for each member. A link holds if the exact Jaccard similarity of the two sets is
+them, so a large group of copies costs one comparison for each member. Texts that are still in different groups
+after that meet only through one of their rarest sequences, and only if enough others are left to make them
+similar. A link holds if the exact Jaccard similarity of the two sets is
 at least 0.8. A pair that similar shares no bucket about once in 300,000 cases.
 
 Equal texts are one text throughout. Null texts are alike to nothing. Texts without a word are alike to
@@ -92,31 +93,52 @@ def _differing(x: str, y: str) -> Column:
     return F.bit_count(F.col(a).bitwiseXOR(F.col(f"{y}a"))) + F.bit_count(F.col(b).bitwiseXOR(F.col(f"{y}b")))
 
 
-def _similar(pairs: DataFrame, firsts: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs (x, y) of nodes whose sets are at least `SIMILAR`."""
+def _word_sets(nodes: DataFrame, firsts: DataFrame, documents: DataFrame) -> DataFrame:
+    """(node, words): the set of five-word sequences of each of the nodes, as 32-bit hashes."""
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            packed = [np.unique((word_sequences(word_hashes(t.as_py()), WORDS) >> _U(32)).astype("u4")).tobytes() for t in batch.column(1)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], ["node", "words"])
+            hashes = [np.unique((word_sequences(word_hashes(t.as_py()), WORDS) >> _U(32)).astype("u4")).view("i4") for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(hashes, pa.list_(pa.int32()))], ["node", "words"])
+
+    same_row = F.coalesce("doc_id", F.lit(-2**63)).alias("_id")
+    wanted = nodes.distinct().join(firsts, "node").select("node", same_row)
+    texts = _named(documents).select("node", same_row, "text").join(wanted, ["node", "_id"], "left_semi")
+    return saved(texts.dropDuplicates(["node", "_id"]).select("node", "text").mapInArrow(sets, "node long, words array<int>"), "near-duplicates")
 
+
+def _similar(pairs: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs (x, y) of nodes whose sets are at least `SIMILAR`."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
             for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_py(), "u4"), np.frombuffer(y.as_py(), "u4")
+                x, y = x.values.to_numpy(), y.values.to_numpy()
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 keep.append(both >= SIMILAR * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays(batch.columns[:2], ["x", "y"]).filter(pa.array(keep, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("x", "y")).alias("node")).distinct().join(firsts.select("node", "doc_id"), "node")
-    same_row = F.coalesce("doc_id", F.lit(-2**63)).alias("_id")
-    texts = _named(documents).select("node", same_row, "text").join(wanted.select("node", same_row), ["node", "_id"], "left_semi")
-    words = saved(texts.dropDuplicates(["node", "_id"]).select("node", "text").mapInArrow(sets, "node long, words binary"), "near-duplicates")
     of = lambda side: words.select(F.col("node").alias(side), F.col("words").alias(f"words_{side}"))
     return saved(pairs.join(of("x"), "x").join(of("y"), "y").select("x", "y", "words_x", "words_y").mapInArrow(compare, "x long, y long"),
                  "near-duplicates")
 
 
+def _possible(nodes: DataFrame, words: DataFrame) -> DataFrame:
+    """The pairs (x, y) of nodes with different roots that can still be similar; nodes: node, root, a, b.
+
+    Each set is ordered from its rarest element to its most common one. The first element that two sets share
+    bounds what they share in all by what follows it in either, so most texts that differ too much never meet.
+    """
+    elements = words.select("node", F.size("words").alias("n"), F.explode("words").alias("element"))
+    shared = elements.join(elements.groupBy("element").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1"), "element")
+    common_first = Window.partitionBy("node").orderBy(F.desc("texts"), F.desc("element"))
+    rare = shared.withColumn("rest", F.row_number().over(common_first)).filter(F.col("rest") >= SIMILAR * F.col("n") - 1e-6)
+    rare = saved(rare.drop("texts").join(nodes, "node"), "near-duplicates")
+    x, y = rare.alias("x"), rare.alias("y")
+    enough = F.least("x.rest", "y.rest") * (1 + SIMILAR) >= SIMILAR * (F.col("x.n") + F.col("y.n")) - 1e-6
+    return x.join(y, (F.col("x.element") == F.col("y.element")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
+                  & enough & (_differing("x.", "y.") <= _MOST_BITS)).select(F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct()
+
+
 def group_near_duplicates(documents: DataFrame) -> DataFrame:
     """(doc_id, class_id, class_size, node) for every row; the class id is the smallest document id of the class."""
     signatures = saved(_signatures(documents), "near-duplicates")
@@ -129,18 +151,15 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
         .filter("n > 1").drop("n"), "near-duplicates")
     tried = saved(buckets.filter((F.col("node") != F.col("lead.node")) & (_differing("", "lead.") <= _MOST_BITS)).select(
         F.col("lead.node").alias("x"), F.col("node").alias("y")).distinct(), "near-duplicates")
-    links = _similar(tried, firsts, documents)
+    links = _similar(tried, _word_sets(tried.select(F.explode(F.array("x", "y")).alias("node")), firsts, documents))
     grouped = buckets.select("bucket", "node", "a", "b").join(connected_components(links), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     mixed = grouped.groupBy("bucket").agg(F.min("root").alias("m"), F.max("root").alias("n")).filter("m < n").select("bucket")
-    apart = saved(grouped.join(mixed, "bucket", "left_semi"), "near-duplicates")
-    x, y = apart.alias("x"), apart.alias("y")
-    missed = saved(
-        x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.root") != F.col("y.root"))
-               & (_differing("x.", "y.") <= _MOST_BITS)).select(F.col("x.node").alias("x"), F.col("y.node").alias("y")).distinct()
-        .join(tried, ["x", "y"], "left_anti"), "near-duplicates")
+    apart = saved(grouped.join(mixed, "bucket", "left_semi").select("node", "root", "a", "b").distinct(), "near-duplicates")
+    words = _word_sets(apart.select("node"), firsts, documents)
+    missed = saved(_possible(apart, words).join(tried, ["x", "y"], "left_anti"), "near-duplicates")
     if not missed.isEmpty():
-        links = links.union(_similar(missed, firsts, documents))
+        links = links.union(_similar(missed, words))
     rows = signatures.select("doc_id", "node").join(connected_components(links), "node", "left").withColumn("root", F.coalesce("root", "node"))
     classes = rows.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("class_id"), F.count(F.lit(1)).alias("class_size"))
     return rows.join(classes, "root", "left").select(
