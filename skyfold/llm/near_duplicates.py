@@ -144,13 +144,14 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     signatures = saved(_signatures(documents), "near-duplicates")
     firsts = signatures.filter("node IS NOT NULL").groupBy("node").agg(
         F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("buckets", "a", "b")])
-    in_bucket = Window.partitionBy("bucket")
+    in_bucket, of_node = Window.partitionBy("bucket"), Window.partitionBy("node")
+    # The text that shares buckets with most others leads: it is the closest to all variants of one text.
     buckets = saved(
-        firsts.select("node", "a", "b", F.explode("buckets").alias("bucket"))
-        .withColumn("lead", F.min(F.struct("node", "a", "b")).over(in_bucket)).withColumn("n", F.count(F.lit(1)).over(in_bucket))
-        .filter("n > 1").drop("n"), "near-duplicates")
+        firsts.select("node", "a", "b", F.explode("buckets").alias("bucket")).withColumn("n", F.count(F.lit(1)).over(in_bucket))
+        .filter("n > 1").withColumn("shares", F.sum("n").over(of_node))
+        .withColumn("lead", F.max(F.struct("shares", "node", "a", "b")).over(in_bucket)).drop("n", "shares"), "near-duplicates")
     tried = saved(buckets.filter((F.col("node") != F.col("lead.node")) & (_differing("", "lead.") <= _MOST_BITS)).select(
-        F.col("lead.node").alias("x"), F.col("node").alias("y")).distinct(), "near-duplicates")
+        F.least("lead.node", "node").alias("x"), F.greatest("lead.node", "node").alias("y")).distinct(), "near-duplicates")
     links = _similar(tried, _word_sets(tried.select(F.explode(F.array("x", "y")).alias("node")), firsts, documents))
     grouped = buckets.select("bucket", "node", "a", "b").join(connected_components(links), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
