@@ -132,7 +132,14 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """Drop documents in no recognisable language; give those without a label the predicted one."""
-    found = identify_language(documents, LanguageModel(documents), (*documents.columns,))
+    """Drop documents in no recognisable language; give those without a label the predicted one.
+
+    Languages are learned from the labelled texts. Where no text has a label there is none to recognise, so only null
+    texts and texts without a letter go, and the labels stay null.
+    """
+    model = LanguageModel(documents)
+    if not model.languages:
+        return documents.filter(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(documents, model, (*documents.columns,))
     label = F.coalesce("lang", "lang_pred").alias("lang")
     return found.filter(F.col("lang_pred") != UNKNOWN).select(*[label if c == "lang" else F.col(c) for c in documents.columns])

@@ -32,6 +32,12 @@ def test_languages_and_mixtures(spark):
     assert identify_language(odd, LanguageModel(df.limit(0))).filter("lang_pred <> 'und'").count() == 0
 
 
+def test_unlabelled_texts_stay(spark):
+    rows = [(1, "plain words", None), (2, "żółć 1", None), (3, "12 - 3!", None), (4, "", None), (5, None, None), (5, None, "aa")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(map(tuple, keep_known_languages(df).collect())) == rows[:2]
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="%s">'
     rows = [
