@@ -6,7 +6,7 @@ import random
 import numpy as np
 
 from skyfold.llm.graph import connected_components
-from skyfold.llm.lines import drop_repeated_lines, mark_repeated_lines, similar_lines
+from skyfold.llm.lines import drop_repeated_lines, group_lines, mark_repeated_lines, similar_lines
 from skyfold.llm.near_duplicates import group_near_duplicates, keep_one_of_each, probability_minhash
 from skyfold.llm.repeated_strings import later_copies, remove_repeated_strings
 
@@ -95,6 +95,29 @@ def test_edit_join_finds_every_pair(spark):
         assert got == {frozenset((a, b)) for a in lines for b in lines if a < b and abs(len(a) - len(b)) <= edits and distance(a, b) <= edits}
 
 
+def test_lines_with_changed_words_are_alike(spark):
+    rng = random.Random(8)
+    lines = [prose(rng, n) for n in (8, 9, 11, 12, 13, 19, 20, 21, 29, 30, 45, 60, 101) for _ in range(3)]
+    for line in list(lines):
+        for changes in (1, 1, 1, len(line.split()) // 10, len(line.split()) // 10 + 1):
+            words = line.split()
+            for _ in range(changes):
+                at = rng.randrange(len(words))
+                words[at:at + rng.randrange(2)] = rng.choice([[], ["replacement"]])
+            lines.append(" ".join(words))
+    lines = sorted({line for line in lines if len(line) >= 40})
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    names = {r.h: r.line for r in df.selectExpr("xxhash64(line) h", "line").collect()}
+    split = {line: line.split(" ") for line in lines}
+    most = lambda a, b: max(1, max(len(split[a]), len(split[b])) // 10)
+    near = [(a, b) for a in lines for b in lines if a < b and abs(len(split[a]) - len(split[b])) <= most(a, b) and set(split[a]) & set(split[b])]
+    hashes = {line: h for h, line in names.items()}
+    links = [(hashes[a], hashes[b]) for a, b in near if distance(split[a], split[b]) <= most(a, b) or distance(a, b) <= 1]
+    want = roots(names, links)
+    assert {r.node: r.root for r in group_lines(df).collect()} == {h: root for h, root in want.items() if h != root}
+    assert len(links) > 100
+
+
 def test_first_of_each_line_stays(spark):
     line = "All rights to this made-up sentence are reserved, 2024."
     rows = [(1, f"a\n{line}\n\nb"), (2, f"{line[:-2]}5.\na"), (3, None), (4, ""), (5, "c\nc\n"), (None, "b"), (5, "c\nc\n")]
