@@ -1,9 +1,8 @@
 """Find benchmark items in training documents, copied or edited.
 
-Every item gives seeds: of each three neighbouring three-word sequences, the one that is rarest in the
-corpus. An unbroken copy of five words therefore shares a seed with its item, while common phrases are left
-out. Documents are scanned for seeds with a bitmap of fixed size; the surroundings of each hit then join
-the items by seed, and Smith-Waterman alignment over words scores each candidate. The score is the share of
+Every three-word sequence of an item that occurs in the corpus is a seed, so a copy with three unbroken words
+anywhere shares a seed with its item. Documents are scanned for seeds with a bitmap of fixed size; the surroundings of each hit then join
+the items by seed, and Smith-Waterman alignment over words scores each candidate that holds enough of the item's words. The score is the share of
 the item that the best local alignment recovers, less its edits.
 
 Words are letters and digits in lower case. Items of fewer than three words match nothing. Null and empty
@@ -16,7 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.hashing import LETTERS_AND_DIGITS, word_hashes, word_sequences
@@ -24,7 +23,6 @@ from skyfold.llm.storage import saved
 from skyfold.sources.tables import read_table
 
 WORDS = 3
-NEIGHBOURS = 3
 LEAST_SCORE = 0.5
 _BITS = 24  # the bitmap takes 2 MB
 
@@ -58,27 +56,22 @@ def _bitmap(seeds: DataFrame) -> np.ndarray:
     return np.unpackbits(table.view("u1"), bitorder="little").view("?")
 
 
-def count_seeds(documents: DataFrame, seeds: DataFrame) -> DataFrame:
-    """(seed, n): how often each seed occurs in the corpus; tasks send one row for each seed they met."""
+def find_seeds(documents: DataFrame, seeds: DataFrame) -> DataFrame:
+    """(seed): the seeds that occur in the corpus, with a few other sequences; batches send one row for each."""
     known = documents.sparkSession.sparkContext.broadcast(_bitmap(seeds))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             met = [s[known.value[s & (2**_BITS - 1)]] for s in (_seeds(_words(t.as_py())) for t in batch.column(0))]
-            seed, n = np.unique(np.concatenate(met), return_counts=True) if met else (np.zeros(0, "i8"),) * 2
-            yield pa.RecordBatch.from_arrays([pa.array(seed), pa.array(n)], ["seed", "n"])
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(np.concatenate(met)) if met else np.zeros(0, "i8"))], ["seed"])
 
-    return documents.select("text").mapInArrow(run, "seed long, n long").groupBy("seed").agg(F.sum("n").alias("n"))
+    return documents.select("text").mapInArrow(run, "seed long").distinct()
 
 
-def rare_seeds(items: DataFrame, documents: DataFrame) -> DataFrame:
-    """(item_id, seed): of each `NEIGHBOURS` sequences in a row, the rarest in the corpus."""
-    each = items.select("item_id", F.posexplode("seeds").alias("at", "seed"))
-    counted = each.join(count_seeds(documents, each.select("seed").distinct()), "seed", "left").withColumn("n", F.coalesce("n", F.lit(0)))
-    near = Window.partitionBy("item_id").orderBy("at").rowsBetween(0, NEIGHBOURS - 1)
-    whole = (F.count(F.lit(1)).over(near) == NEIGHBOURS) | (F.col("at") == 0)
-    best = counted.select("item_id", whole.alias("whole"), F.min(F.struct("n", "seed")).over(near).alias("best"))
-    return best.filter("whole").select("item_id", F.col("best.seed").alias("seed")).distinct()
+def known_seeds(items: DataFrame, documents: DataFrame) -> DataFrame:
+    """(item_id, seed): every sequence of an item that occurs in the corpus."""
+    each = items.select("item_id", F.explode("seeds").alias("seed")).distinct()
+    return each.join(find_seeds(documents, each.select("seed").distinct()), "seed").select("item_id", "seed")
 
 
 def _passages(documents: DataFrame, seeds: DataFrame, reach: int) -> DataFrame:
@@ -127,13 +120,15 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, least_score
     """(doc_id, item_id, score, last_word): every document and item that align by `least_score` or more."""
     items = saved(item_words(benchmark), "decontamination")
     longest = items.agg(F.max(F.size("words"))).first()[0] or 1
-    seeds = saved(rare_seeds(items, documents), "decontamination")
+    seeds = saved(known_seeds(items, documents), "decontamination")
     passages = saved(_passages(documents, seeds, longest), "decontamination")
     candidates = passages.select("doc_id", "start", F.explode("seeds").alias("seed")).join(seeds, "seed").select("doc_id", "start", "item_id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [align(np.asarray(i.values), np.asarray(p.values)) for i, p in zip(batch.column(3), batch.column(4))]
+            pairs = [(np.asarray(i.values), np.asarray(p.values)) for i, p in zip(batch.column(3), batch.column(4))]
+            # The score is at most the share of the item's words that occur in the passage.
+            found = [align(i, p) if np.isin(i, p).sum() >= least_score * len(i) else (0.0, 0) for i, p in pairs]
             ends = [s + e for s, (_, e) in zip(batch.column(2).to_pylist(), found)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array([f[0] for f in found], pa.float64()), pa.array(ends, pa.int64())],
                                              ["doc_id", "item_id", "score", "last_word"])

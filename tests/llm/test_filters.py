@@ -91,6 +91,16 @@ def test_benchmark_copies_are_found(spark):
     assert find_benchmark_items(df.limit(0), benchmark).count() == 0
 
 
+def test_copies_with_every_fourth_or_fifth_word_changed_are_found(spark):
+    rng = random.Random(6)
+    items = [["".join(rng.choices("etaoinshrdlu", k=6)) for _ in range(n)] for n in (16, 17, 25, 40)]
+    docs = [(10 * i + step, " ".join("changed" if at % step == step - 1 else w for at, w in enumerate(item)))
+            for i, item in enumerate(items) for step in (4, 5)]
+    df = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in find_benchmark_items(df, benchmark).collect()} == {(d, d // 10) for d, _ in docs}
+
+
 def test_pipeline(spark, sf0001):
     pytest.importorskip("tokenizers")
     import corpus_pipeline
