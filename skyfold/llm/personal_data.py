@@ -5,8 +5,8 @@ as "iban" or "street". A small parser for each kind then expands from the anchor
 validates what it found, so the text between anchors is never parsed.
 
 Kinds: email, ip, card (Luhn), phone; and what the anchors add: url (an address that carries a user name,
-or mailto: and tel: links), account (a cue followed by an account number or a valid IBAN) and address
-(house number, names, street word). Spans are code points, end exclusive. Null and empty texts have none.
+or mailto: and tel: links), account (a cue followed by 6 to 17 digits, a valid IBAN, or the cue's own identifier
+as it is usually written: account, social security, tax and passport numbers) and address (house number, names, street word). Spans are code points, end exclusive. Null and empty texts have none.
 Every row is judged alone, so repeated rows get equal results; an empty table gives an empty result.
 """
 
@@ -32,12 +32,21 @@ _IP = re.compile(r"([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _URL = re.compile(r"(?:mailto:|tel:)[^\s<>\"']+|[a-z]+://[^\s<>\"'/@:]+(?::[^\s<>\"'/@]*)?@[^\s<>\"']+", re.I)
-_ACCOUNT = re.compile(r"(?:\s*(?:number|no\.?|nr\.?|id))?\s*[:#=]?\s*((?:[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}|[0-9]{6,17}))(?![A-Za-z0-9])")
+_AFTER_CUE = r"(?i:\s*(?:number|no\.?|nr\.?|id|is))?\s*[:#=]?\s*(%s)(?![A-Za-z0-9]|-[0-9])"
+_ACCOUNT = re.compile(_AFTER_CUE.replace("|-[0-9]", "") % r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{2,4}){3,8}|[0-9]{6,17}")
+_GROUPED = r"[0-9]{2}-[0-9]{2}-[0-9]{2} [0-9]{8}|[0-9]{3,6}(?:[ -][0-9]{3,6}){1,4}(?:[ -][0-9]{1,2})?"
+_SOCIAL = r"(?!000|666|9)[0-9]{3}([ -])(?!00)[0-9]{2}\2(?!0000)[0-9]{4}"
+_TAX = (r"[0-9]{2}-[0-9]{7}|[0-9]{3}([ -])[0-9]{2}\2[0-9]{4}|[0-9]{2} [0-9]{3} [0-9]{3} [0-9]{3}|[0-9]{5} [0-9]{5}"
+        r"|[0-9]{2,3}/[0-9]{3,4}/[0-9]{4,5}|[A-Z]{2} ?[0-9]{8,12}")
+_PASSPORT = r"(?=(?:[A-Z]*[0-9]){4})[A-Z0-9]{6,10}|[A-Z]{1,2} [0-9]{6,8}|[0-9]{2} [0-9]{2} [0-9]{6}"
+# What each cue announces besides plain digits and IBANs.
+_IDENTIFIERS = {cue: re.compile(_AFTER_CUE % form) for cue, form in (
+    ("iban", _GROUPED), ("account", _GROUPED), ("acct", _GROUPED), ("ssn", _SOCIAL), ("tax id", _TAX), ("passport", _PASSPORT))}
 _STREET = re.compile(r"[0-9]{1,5}[a-zA-Z]?,? (?:[A-Z][A-Za-z'.-]+ ){1,3}$")
 _STREET_REACH = 80
 
 # Cue words; each is looked for in lower case, in capitals and with a capital first letter.
-ACCOUNT_CUES = ("iban", "account", "acct", "passport", "ssn", "tax id")
+ACCOUNT_CUES = ("iban", "account", "acct", "passport", "ssn", "tax id", "tax ID", "Tax ID")
 STREET_CUES = ("street", "avenue", "road", "lane", "boulevard", "drive")
 SCHEMES = ("://", "mailto:", "tel:")
 
@@ -103,8 +112,11 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
             if start >= done["url"] and (match := _URL.match(text, start)):
                 keep("url", start, match.end())
         elif anchor == "account":
-            if at >= done["account"] and not (at and text[at - 1].isalnum()) and (match := _ACCOUNT.match(text, last + 1)):
-                if match[1].isdigit() or _iban(match[1]):
+            if at >= done["account"] and not (at and text[at - 1].isalnum()):
+                match = _ACCOUNT.match(text, last + 1)
+                if not match or not (match[1].isdigit() or _iban(match[1])):
+                    match = _IDENTIFIERS[text[at:last + 1].lower()].match(text, last + 1)
+                if match:
                     keep("account", *match.span(1))
         elif not text[last + 1:last + 2].isalnum():
             begin = max(done["address"], at - _STREET_REACH)

@@ -61,6 +61,19 @@ def test_cues_add_spans():
     assert kinds("the road to https://host.example/x, on account of rain") == {}
 
 
+def test_identifiers_in_their_usual_forms():
+    # All numbers are made up for the test.
+    for text, found in {
+        "SSN: 123-45-6789.": "123-45-6789", "ssn 123 45 6789": "123 45 6789", "SSN is 123456789": "123456789",
+        "tax id 12-3456789": "12-3456789", "Tax ID: 12 345 678 901": "12 345 678 901", "Tax ID No. DE123456789": "DE123456789",
+        "passport number: C01X00T47": "C01X00T47", "Passport No. AB 1234567, valid": "AB 1234567",
+        "account 1234 5678 9012": "1234 5678 9012", "Account Number: 1234-5678-90": "1234-5678-90", "acct 12-34-56 12345678": "12-34-56 12345678",
+    }.items():
+        assert kinds(text).get("account") == found, text
+    for text in ("SSN: 000-12-3456", "ssn 123-45-678", "account 2024-05-06", "passport OFFICE", "tax id 12-34", "account of 1234 5678"):
+        assert "account" not in kinds(text), text
+
+
 def test_odd_rows(spark):
     texts = [None, "", "x" * 200_000 + "a@b.co", "a@b.co", "a@b.co", "9" * 50_000]
     df = spark.createDataFrame([(i, t, "n") for i, t in enumerate(texts)] + [(None, "a@b.co", "n")], "doc_id long, text string, spans string")
