@@ -20,7 +20,7 @@ from skyfold.sources.tables import read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in no recognisable language go; missing labels are filled in."""
+    """Documents without a letter go; missing language labels are filled in."""
     return keep_known_languages(docs)
 
 

@@ -132,10 +132,10 @@ def run_language_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_known_languages(documents: DataFrame) -> DataFrame:
-    """Drop documents in no recognisable language; give those without a label the predicted one.
+    """Drop null texts and texts without a letter; give documents without a label the predicted one.
 
-    Languages are learned from the labelled texts. Where no text has a label there is none to recognise, so only null
-    texts and texts without a letter go, and the labels stay null.
+    Languages are learned from the labelled texts, and a text in any other language counts as the most similar of them.
+    Where no text has a label there is none to predict, so the labels stay null.
     """
     model = LanguageModel(documents)
     if not model.languages:
