@@ -28,10 +28,17 @@ from skyfold.sources.tables import read_table
 MOST_PASSES = 3
 WEIGHTS = (5, 2, 1)
 
+_BLANKS = " \t\n\x0b\f\r"
 _WORD = r"[^\x20\x09-\x0D]+"
 _GROUPS = 4096  # parts of a source, so one holds 1/4096 of its documents
 
 
+def count_words(text: Column) -> Column:
+    """Number of words between blanks; 0 for null. Each word becomes one letter, which takes no list of all words."""
+    letters = F.regexp_replace(F.ltrim(text, F.lit(_BLANKS)), r"[^\x20\x09-\x0D]++[\x20\x09-\x0D]*+", "w")
+    return F.coalesce(F.length(letters), F.lit(0)).cast("long")
+
+
 def _source_key(source: Column) -> Column:
     """A text that is never null and orders sources by code point, the null source last."""
     return F.coalesce(F.concat(F.lit("0"), source), F.lit("1"))
@@ -70,7 +77,7 @@ def plan_mix(documents: DataFrame, weights: DataFrame | None = None, total: int
     """
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     sized = saved(documents.select("doc_id", "source", _source_key(F.col("source")).alias("key"), draw.alias("draw"),
-                                   F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long").alias("size"))
+                                   count_words(F.col("text")).alias("size"))
                   .withColumn("group", F.pmod("draw", F.lit(_GROUPS))), "mixing")
     groups = saved(sized.groupBy("key", "source", "group").agg(F.sum("size").alias("words")), "mixing")
     sources = groups.groupBy("key", "source").agg(F.sum("words").alias("source_size"))
