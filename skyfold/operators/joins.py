@@ -5,16 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+
 def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
     return left.join(right, on, how)
 
 
-def star_join(fact: DataFrame, dims: list[tuple[DataFrame, list[str]]]) -> DataFrame:
-    """Enrich a fact table from small dimensions (Spark broadcasts those whose bytes allow it)."""
-    out = fact
-    for dim, on in dims:
-        out = out.join(dim, on, "left")
-    return out
+def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFrame:
+    """Attach the columns of dimensions (table, key in the fact, key in the table); no fact row is lost.
+
+    A null or unknown key gives nulls. Rows with a null key are dealt out over all tasks by their other values, as
+    they match nothing anyway; adaptive execution splits frequent keys.
+    """
+    for dim, key, dim_key in dims:
+        rows = fact.withColumn("_spread", F.when(F.col(key).isNull(), F.hash(*fact.columns)).otherwise(0))
+        table = dim.withColumnRenamed(dim_key, "_dim_key").withColumn("_dim_spread", F.isnull("_dim_key").cast("int"))
+        fact = rows.join(table, (F.col(key) == F.col("_dim_key")) & (F.col("_spread") == F.col("_dim_spread")), "left").drop(
+            "_spread", "_dim_spread", "_dim_key")
+    return fact
 
 
 def without_children(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str) -> DataFrame:

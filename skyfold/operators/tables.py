@@ -1,10 +1,14 @@
-"""Keyed upserts, additive schema evolution and type 2 history over DataFrames."""
+"""Keyed upserts, changes in stored tables, additive schema evolution and type 2 history."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyfold.sources.tables import stored_once
+
 
 def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: list[str]) -> DataFrame:
     """Merge source into target on keys.
@@ -31,6 +35,31 @@ def upsert(target: DataFrame, source: DataFrame, keys: list[str], update_cols: l
     return joined.select(*cols)
 
 
+def rewrite_folders(spark: SparkSession, path: str, folder: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]) -> int:
+    """Change a stored table partitioned by one column, rewriting only the folders in ``touched``; return how many.
+
+    The new rows are complete before any folder is replaced. Each touched folder must keep a row, as a folder without
+    new rows stays as it was; a hash of the key as partition column sees to that if some row of each key stays.
+    """
+    names = [r[0] for r in touched.select(folder).distinct().collect()]  # as many as the table has folders, at most
+    if names:
+        rows = stored_once(change(spark.read.parquet(path).filter(F.col(folder).isin(names))), "rewrite")
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(folder).parquet(path)
+    return len(names)
+
+
+def delete_stored(spark: SparkSession, path: str, folder: str, doomed: DataFrame) -> int:
+    """Delete the rows whose keys are in ``doomed`` (the partition column and the key columns)."""
+    return rewrite_folders(spark, path, folder, doomed, lambda rows: rows.join(doomed, doomed.columns, "left_anti"))
+
+
+def update_stored(spark: SparkSession, path: str, folder: str, where: Column, **values: Column) -> int:
+    """Set columns on the rows that match; other rows keep their values."""
+    hit = F.coalesce(where, F.lit(False))
+    return rewrite_folders(spark, path, folder, spark.read.parquet(path).filter(where), lambda rows: rows.withColumns(
+        {c: F.when(hit, v).otherwise(F.col(c)) for c, v in values.items()}))
+
+
 def check_additive(old: DataFrame, new: DataFrame) -> None:
     """Raise if a column present in both schemas changes its type."""
     before = {f.name: f.dataType for f in old.schema.fields}

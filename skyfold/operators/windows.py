@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import (BooleanType, DateType, StringType, StructType, TimestampNTZType,
-                               TimestampType)
+
+from skyfold.operators.joins import join_null_safe
+from skyfold.sources.tables import stored_once
 
 
 def running_total(df: DataFrame, x: str, by: list[str], order: list[str], name: str) -> DataFrame:
@@ -30,17 +31,20 @@ def with_previous(df: DataFrame, cols: list[str], by: list[str], order: list[str
     return df.withColumns({f"{prefix}{c}": F.lag(c, n).over(w) for c in cols})
 
 
-def keep_latest(df: DataFrame, by: list[str], order: list[Column], n: int, flag: str = "keep") -> DataFrame:
-    """Mark the newest n rows per group to keep; the rest are marked for deletion."""
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn(flag, F.row_number().over(w) <= n)
+def recency(df: DataFrame, by: list[str], ts: str, name: str = "recency") -> DataFrame:
+    """1 for the newest row of each group, 2 for the next and so on; times must differ within a group."""
+    return positions(df, by, ts, "_place", descending=True).withColumn(name, (F.col("_place") + 1).cast("int")).drop("_place")
 
 
-def leaderboard(df: DataFrame, board: str, member: str, score: str, ts: str, n: int = 10) -> DataFrame:
-    """Latest score per member replaces earlier ones; top n per board with 1-based rank."""
-    latest = df.groupBy(board, member).agg(F.max_by(score, ts).alias(score))
-    w = Window.partitionBy(board).orderBy(F.col(score).desc(), F.col(member))
-    return latest.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= n)
+def leaderboard(df: DataFrame, board: str, member: str, score: str, latest_by: list[str]) -> DataFrame:
+    """Every member's latest score on each board, and its place from 1 for the highest.
+
+    The latest row is the greatest by ``latest_by``, then by score. Equal scores are placed by the member's name
+    as text, greatest first.
+    """
+    latest = df.groupBy(board, member).agg(F.max(F.struct(*latest_by, score)).alias("_last")).select(board, member, f"_last.{score}")
+    placed = positions(latest.withColumn("_order", F.struct(score, F.col(member).cast("string"))), [board], "_order", descending=True)
+    return placed.select(board, member, score, (F.col("position") + 1).alias("position"))
 
 
 def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
@@ -79,64 +83,30 @@ def prefix_max(df: DataFrame, key: str, seq: str, value: str, name: str, chunk:
     )
 
 
-# Rows one task numbers inside a group at most (about); larger groups are cut into chunks.
-ROWS_PER_CHUNK = 1_000_000
+def in_ranges(df: DataFrame, by: list[str], order: str, descending: bool = False) -> DataFrame:
+    """The rows sorted by group and ``order`` and cut into ranges of like size, with their range and row number.
 
+    Spark samples the values themselves to place the cuts, so long tails, common prefixes and large groups
+    all give ranges of about equal size; only rows equal in every order column stay together. The result is
+    stored, so all later steps agree on the cuts.
+    """
+    keys = [*map(F.col, by), F.col(order).desc() if descending else F.col(order)]
+    rows = df.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())
+    # The upper bits of the row number hold the partition that wrote the row.
+    return stored_once(rows, "ranges").withColumn("_range", F.shiftright("_row", 33))
 
-def order_lead(df: DataFrame, order: str) -> Column:
-    """A double that never decreases as ``order`` increases (its first field, for a struct).
 
-    Numbers and times map to their value; text maps to its first six UTF-8
-    bytes read as a big-endian number, which preserves Spark's byte order.
-    """
-    dtype = df.schema[order].dataType
-    c = F.col(order)
-    if isinstance(dtype, StructType):
-        first = dtype.fields[0]
-        dtype, c = first.dataType, c.getField(first.name)
-    if isinstance(dtype, (TimestampType, TimestampNTZType)):
-        return F.unix_micros(c.cast("timestamp")).cast("double")
-    if isinstance(dtype, DateType):
-        return F.unix_date(c).cast("double")
-    if isinstance(dtype, StringType):
-        prefix = F.rpad(F.hex(F.substring(F.encode(c, "UTF-8"), 1, 6)), 12, "0")
-        return F.conv(prefix, 16, 10).cast("double")
-    if isinstance(dtype, BooleanType):
-        return c.cast("int").cast("double")
-    return c.cast("double")
-
-
-def positions(df: DataFrame, by: list[str], order: str, name: str = "position") -> DataFrame:
-    """0-based position of each row within its group in ascending ``order`` (exact; nulls first).
-
-    ``order`` should order a group's rows totally (add a unique tie-breaker).
-    A group is cut into chunks of contiguous ranges of the order's leading
-    value, about ROWS_PER_CHUNK rows each, from the group's count, minimum and
-    maximum (a small table, one row per group). Each chunk is numbered by its
-    own task; the chunk sizes, summed over earlier chunks, give each chunk's
-    offset. Every step is a plain function of the data, so two reads of the
-    input, or a retried task, always agree.
+def positions(df: DataFrame, by: list[str], order: str, name: str = "position", descending: bool = False) -> DataFrame:
+    """0-based position of each row within its group in ``order`` (exact; nulls first, or last if descending).
+
+    ``order`` should order a group's rows totally (add a unique tie-breaker). A group may span many ranges
+    (see in_ranges), each numbered by its own task; a small table of range sizes gives where each one starts.
     """
-    from skyfold.operators.joins import join_null_safe
-    lead = order_lead(df, order)
-    keyed = df.withColumn("_lead", lead)
-    stats = keyed.groupBy(*by).agg(F.count(F.lit(1)).alias("_cnt"), F.min("_lead").alias("_lo"),
-                                   F.max("_lead").alias("_hi"))
-    stats = stats.withColumn("_chunks", F.ceil(F.col("_cnt") / F.lit(ROWS_PER_CHUNK)).cast("long")).withColumn(
-        "_width", (F.col("_hi") - F.col("_lo")) / F.col("_chunks"))
-    stats = stats.select(*by, "_lo", "_width", "_chunks")
-    joined = join_null_safe(keyed, stats, by) if by else keyed.crossJoin(F.broadcast(stats))
-    raw_chunk = F.floor((F.col("_lead") - F.col("_lo")) / F.col("_width"))
-    chunk = (F.when(F.col("_lead").isNull(), F.lit(-1))
-             .when((F.col("_width") > 0) & ~F.isnan("_width"), F.least(raw_chunk, F.col("_chunks") - 1))
-             .otherwise(F.lit(0))).cast("long")
-    chunked = joined.withColumn("_chunk", chunk).drop("_lead", "_lo", "_width", "_chunks")
-    local = chunked.withColumn("_local", F.row_number().over(Window.partitionBy(*by, "_chunk").orderBy(order)) - 1)
-    sizes = chunked.groupBy(*by, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy(*by).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*by, "_chunk", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    numbered = join_null_safe(local, offsets, [*by, "_chunk"])
-    return numbered.withColumn(name, (F.col("_off") + F.col("_local")).cast("long")).drop("_chunk", "_local", "_off")
+    ranges = in_ranges(df, by, order, descending)
+    sizes = ranges.groupBy(*by, "_range").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*by, "_range", (F.coalesce(F.sum("_n").over(earlier), F.lit(0)) - F.col("_first")).alias("_shift"))
+    return join_null_safe(ranges, starts, [*by, "_range"]).withColumn(name, F.col("_row") + F.col("_shift")).drop("_row", "_range", "_shift")
 
 
 def previous_in_order(df: DataFrame, by: list[str], order: list[str], cols: list[str],
@@ -191,11 +161,9 @@ def order_statistics(df: DataFrame, by: list[str], x: str, fractions: dict[str,
 
     rule 'disc': the smallest value with at least a fraction p of the values
     <= it (0-based position ceil(n * p) - 1, as percentile_disc); rule
-    'floor': the value at position min(floor(n * p), n - 1). Positions come
-    from the chunked numbering of positions(); each wanted position
-    is then picked out by one aggregate.
+    'floor': the value at position min(floor(n * p), n - 1). Each wanted
+    position (see positions) is picked out by one aggregate.
     """
-    from skyfold.operators.joins import join_null_safe
     rows = df.filter(F.col(x).isNotNull()).select(*by, x)
     counted = rows.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"))
     pos = positions(rows, by, x, "_pos")

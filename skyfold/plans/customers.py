@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.casts import band
 from skyfold.operators.joins import point_in_time
-from skyfold.operators.tables import scd2
+from skyfold.operators.tables import delete_stored, scd2
+from skyfold.operators.windows import recency
 from skyfold.plans.orders import ORDERS_STAGING_SQL, order_feed, stage_orders
-from skyfold.session import prepare
-from skyfold.sources.tables import read_table
+from skyfold.session import prepare, run_folder
+from skyfold.sources.tables import read_table, write_partitioned
 
 TRACKED = ["name", "email", "segment", "country"]
 
@@ -38,6 +39,23 @@ def run_customer_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
         "customer_id", *TRACKED, "valid_from", "valid_to", "is_current")
 
 
+def run_prune_customer_exports(spark: SparkSession, data_dir: str, keep: int = 5, out_dir: str | None = None, folders: int | None = None) -> DataFrame:
+    """Keep each customer's newest exports in the stored table and delete older ones; return what happens to each.
+
+    The table is partitioned by a hash of the customer, so only folders with an old export are rewritten.
+    """
+    prepare(spark)
+    if keep < 1:
+        raise ValueError("at least one export of each customer must stay")
+    table = f"{out_dir or run_folder(spark, 'customer_exports')}/exports"
+    exports = snapshots(spark, data_dir)
+    folders = folders or 8 + exports.count() // 1_000_000
+    write_partitioned(exports.withColumn("folder", F.pmod(F.hash("customer_id"), F.lit(folders))), table, ["folder"])
+    placed = recency(spark.read.parquet(table).select("folder", "customer_id", "snapshot_date"), ["customer_id"], "snapshot_date")
+    delete_stored(spark, table, "folder", placed.filter(F.col("recency") > keep).drop("recency"))
+    return placed.select("customer_id", "snapshot_date", "recency", F.when(F.col("recency") <= keep, "keep").otherwise("delete").alias("action"))
+
+
 def latest_segment(snaps: DataFrame) -> DataFrame:
     """Segment of each customer's newest snapshot."""
     return snaps.groupBy("customer_id").agg(F.max_by("segment", "snapshot_date").alias("customer_tier"))
@@ -140,3 +158,9 @@ FROM staged s LEFT JOIN versions v ON v.customer_id = s.customer_id AND v.valid_
      AND (v.valid_to IS NULL OR s.order_date < v.valid_to)
 GROUP BY 1, 2
 """
+
+PRUNE_CUSTOMER_EXPORTS_SQL = """
+SELECT customer_id, snapshot_date, CAST(n AS INTEGER) AS recency, CASE WHEN n <= 5 THEN 'keep' ELSE 'delete' END AS action
+FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC) AS n
+      FROM (SELECT DISTINCT customer_id, snapshot_date FROM customer_snapshots))
+"""

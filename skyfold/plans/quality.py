@@ -9,16 +9,18 @@ except by :func:`gate`, which reads the few report rows.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
 from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.functions.casts import finite_float, strict_date
-from skyfold.plans.orders import KNOWN_PRODUCTS, KNOWN_STATUSES, order_feed
+from skyfold.functions.casts import finite_float, strict_date, to_money
+from skyfold.functions.time import parse_span, utc
+from skyfold.plans.orders import BUSINESS_COLUMNS, KNOWN_PRODUCTS, KNOWN_STATUSES, RAW_ORDERS_COPY_SQL, order_feed
 from skyfold.session import prepare, run_folder
-from skyfold.sources.tables import stream_table
+from skyfold.sources.tables import read_table, stream_table
 from skyfold.streaming.runner import BatchState, run_until_caught_up
 
 
@@ -77,27 +79,30 @@ def valid_date(col: str, not_after=None, name: str | None = None) -> Check:
 
 
 def matches_regex(col: str, pattern: str, name: str | None = None) -> Check:
-    return Check(name or f"{col}_matches", F.count_if(~F.coalesce(F.col(col).rlike(pattern), F.lit(False))))
+    """Affected are values that the pattern does not match in whole; nulls pass."""
+    return Check(name or f"{col}_matches", F.count_if(~F.col(col).rlike(rf"\A(?:{pattern})\z")))
 
 
 def mean_between(col: str, lo: float = 10, hi: float = 500, name: str | None = None) -> Check:
+    """Mean of the values that are there, ends included; no values fail."""
     m = F.avg(F.col(col).cast("double"))
     return Check(name or f"{col}_mean_between", F.when(m.between(lo, hi), 0).otherwise(1))
 
 
-def fresh(ts: str, max_age_seconds: int, as_of, name: str | None = None) -> Check:
-    age = F.unix_seconds(F.lit(as_of)) - F.unix_seconds(F.max(ts))
-    return Check(name or f"{ts}_fresh", F.when(age <= max_age_seconds, 0).otherwise(1))
+def fresh(ts: str, max_age: str, as_of: dt.datetime, name: str | None = None) -> Check:
+    """Some time lies at most ``max_age`` before as_of; later ones do not count."""
+    since = F.lit(utc(as_of) - parse_span(max_age))
+    return Check(name or f"{ts}_fresh", F.when(F.count_if(F.col(ts).between(since, F.lit(utc(as_of)))) > 0, 0).otherwise(1))
 
 
-def columns_match(df: DataFrame, names: list[str]) -> bool:
-    return list(df.columns) == list(names)
+def references(df: DataFrame, col: str, parent: DataFrame, key: str) -> DataFrame:
+    """One row, affected_rows: rows whose non-null foreign key has no parent.
 
-
-def references(df: DataFrame, col: str, parent: DataFrame, key: str) -> int:
-    """Rows whose non-null foreign key has no parent (an anti join)."""
-    return df.filter(F.col(col).isNotNull()).join(
-        parent.select(F.col(key).alias(col)).distinct(), col, "left_anti").count()
+    Rows are counted per key before the join, so a frequent key is one row there.
+    """
+    used = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+    unknown = used.join(parent.select(F.col(key).alias("_key")).distinct(), "_key", "left_anti")
+    return unknown.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("affected_rows"))
 
 
 def order_checks() -> list[Check]:
@@ -136,18 +141,52 @@ def gate(report: DataFrame) -> DataFrame:
     return report
 
 
-def run_orders_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the order expectations, store the report with passed and failed counts."""
-    prepare(spark)
-    out = out_dir or run_folder(spark, "orders_quality_gate")
-    report = run_suite(order_feed(spark, data_dir), order_checks())
+def store_report(report: DataFrame, out: str, next_job: Callable[[], object] | None = None) -> DataFrame:
+    """Store a report with its passed and failed counts, then start the next job only if every check passed."""
     report.write.mode("overwrite").parquet(f"{out}/report")
-    stored = spark.read.parquet(f"{out}/report")
+    stored = report.sparkSession.read.parquet(f"{out}/report")
     stored.agg(F.count_if("passed").alias("passed"), F.count_if(~F.col("passed")).alias("failed")) \
         .write.mode("overwrite").json(f"{out}/summary")
+    if next_job is not None:
+        gate(stored)
+        next_job()
     return stored
 
 
+def run_orders_quality_gate(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            next_job: Callable[[], object] | None = None) -> DataFrame:
+    """Run the order expectations and store the report; a failed one keeps the next job from starting."""
+    prepare(spark)
+    return store_report(run_suite(order_feed(spark, data_dir), order_checks()),
+                        out_dir or run_folder(spark, "orders_quality_gate"), next_job)
+
+
+def source_report(feed: DataFrame, customers: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """What the order expectations leave out: column list, date shape, mean amount, known customers, freshness.
+
+    A missing column counts as null in the other checks.
+    """
+    columns = [*BUSINESS_COLUMNS, "source_file", "landed_at"]
+    rows = feed.withColumns({c: F.lit(None).cast("timestamp" if c == "landed_at" else "string") for c in columns if c not in feed.columns})
+    suite = run_suite(rows.withColumn("amount", to_money("amount")), [
+        matches_regex("order_date", "[0-9]{4}-[0-9]{2}-[0-9]{2}", "order_date_shape"),
+        mean_between("amount", name="amount_mean"), fresh("landed_at", "24 hours", as_of, "fresh")])
+    others = references(rows, "customer_id", customers, "customer_id").select(F.lit("customer_known").alias("name"), "affected_rows").union(
+        feed.sparkSession.range(1).select(F.lit("columns_match"), F.lit(int(feed.columns != columns)).cast("long")))
+    order = ["columns_match", "order_date_shape", "amount_mean", "customer_known", "fresh"]
+    return suite.select("name", "affected_rows").union(others).select(
+        F.array_position(F.lit(order), F.col("name")).cast("int").alias("check_order"), "name",
+        (F.col("affected_rows") == 0).alias("passed"), "affected_rows")
+
+
+def run_orders_source_checks(spark: SparkSession, data_dir: str, as_of: dt.datetime = dt.datetime(2024, 4, 1), out_dir: str | None = None,
+                             next_job: Callable[[], object] | None = None) -> DataFrame:
+    """Check the raw feed against its sources and store the report; a failed check keeps the next job from starting."""
+    prepare(spark)
+    report = source_report(order_feed(spark, data_dir), read_table(spark, data_dir, "customer_snapshots"), as_of)
+    return store_report(report, out_dir or run_folder(spark, "orders_source_checks"), next_job)
+
+
 def validate_files(rows: DataFrame) -> DataFrame:
     """Per arriving file: its first landing time and the four row checks over its distinct rows."""
     amount = finite_float("amount")
@@ -237,3 +276,19 @@ SELECT CAST(check_order AS INTEGER) AS check_order, name,
        affected_rows, CASE WHEN n = 0 THEN 0 ELSE 100.0 * affected_rows / n END AS affected_pct
 FROM rows
 """
+
+ORDERS_SOURCE_CHECKS_SQL = """
+WITH a AS (
+    SELECT count(*) FILTER (WHERE NOT regexp_full_match(order_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')) AS shape,
+           count(*) FILTER (WHERE customer_id NOT IN (SELECT customer_id FROM customer_snapshots)) AS unknown,
+           count(*) FILTER (WHERE landed_at BETWEEN TIMESTAMP '2024-03-31' AND TIMESTAMP '2024-04-01') AS recent
+    FROM order_feed),
+m AS (SELECT avg(amount) AS mean FROM ({copy})),
+checks AS (
+    SELECT 1 AS check_order, 'columns_match' AS name, 0 AS affected_rows
+    UNION ALL SELECT 2, 'order_date_shape', shape FROM a
+    UNION ALL SELECT 3, 'amount_mean', CASE WHEN mean BETWEEN 10 AND 500 THEN 0 ELSE 1 END FROM m
+    UNION ALL SELECT 4, 'customer_known', unknown FROM a
+    UNION ALL SELECT 5, 'fresh', CASE WHEN recent > 0 THEN 0 ELSE 1 END FROM a)
+SELECT check_order, name, affected_rows = 0 AS passed, affected_rows FROM checks
+""".replace("{copy}", RAW_ORDERS_COPY_SQL)

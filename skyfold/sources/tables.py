@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from skyfold.session import run_folder
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -32,6 +34,16 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int |
     return reader.parquet(f"{base}/{name}.parque[t]")
 
 
+def stored_once(df: DataFrame, job: str) -> DataFrame:
+    """Write `df` below the shared checkpoint folder and read it back.
+
+    Everything built on the result sees the same rows, and a lost executor costs a re-read.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def all_string_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
@@ -118,39 +130,6 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_
      .option("batchsize", batch_size).options(**props).mode(mode).save())
 
 
-# Content types by file extension, for file inventories.
-CONTENT_TYPES = {
-    "txt": "text/plain", "csv": "text/csv", "json": "application/json", "html": "text/html",
-    "png": "image/png", "jpg": "image/jpeg", "jpeg": "image/jpeg", "gif": "image/gif",
-    "pdf": "application/pdf", "zip": "application/zip", "parquet": "application/octet-stream",
-}
-
-
-def file_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Recursive listing with size, modified time, MD5 and content type."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-    ext = F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1))
-    types = F.create_map(*[F.lit(x) for kv in CONTENT_TYPES.items() for x in kv])
-    return files.select(
-        F.col("path"),
-        F.col("length").alias("size"),
-        F.col("modificationTime").alias("modified"),
-        F.md5("content").alias("md5"),
-        F.coalesce(F.try_element_at(types, ext), F.lit("application/octet-stream")).alias("content_type"),
-    )
-
-
-def diff_manifest(source: DataFrame, target: DataFrame, on: str = "name", compare: str = "size") -> DataFrame:
-    """Label each source file new, changed or unchanged against a target listing."""
-    t = target.select(F.col(on), F.col(compare).alias("_target_value"))
-    return source.join(t, on, "left").withColumn(
-        "sync_status",
-        F.when(F.col("_target_value").isNull(), "new")
-        .when(F.col(compare) != F.col("_target_value"), "changed")
-        .otherwise("unchanged"),
-    ).drop("_target_value")
-
-
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 

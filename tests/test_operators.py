@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from skyfold.operators.windows import first_k, positions, prefix_max, previous_in_order, rank_desc
+from skyfold.operators.joins import star_join
+from skyfold.operators.windows import first_k, in_ranges, leaderboard, positions, prefix_max, previous_in_order, rank_desc
 from skyfold.plans.network import sliding_rate_limit
 
 
@@ -156,9 +158,48 @@ def test_split_valid_names_failed_rules(spark):
         [(2, ("positive",)), (None, ("has_id", "positive"))], key=str)
 
 
-def test_positions_across_many_chunks(spark, monkeypatch):
-    import skyfold.operators.windows as windows
-    monkeypatch.setattr(windows, "ROWS_PER_CHUNK", 7)
+@pytest.fixture
+def separate_ranges(spark):
+    """Small ranges stay apart, as those of a large table do."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+def test_ranges_follow_the_values(spark, separate_ranges):
+    # Made-up scores with a long tail, most on one board, and names with one common beginning.
+    rng = random.Random(2)
+    rows = [("all" if i % 10 else "few", 10 ** rng.uniform(0, 9), f"customer-{i:07d}") for i in range(20_000)]
+    df = spark.createDataFrame(rows, "board string, score double, name string").repartition(5)
+    for order in ("score", "name"):
+        sizes = [r["count"] for r in in_ranges(df, ["board"], order).groupBy("_range").count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 2 * len(rows) / 8
+
+
+def test_leaderboard_places_on_long_tailed_scores(spark, separate_ranges):
+    rng = random.Random(8)
+    rows = [("b", m, t, float(round(10 ** rng.uniform(0, 3)))) for m in range(900) for t in range(rng.randint(1, 3))]
+    got = {r["m"]: (r["s"], r["position"]) for r in leaderboard(spark.createDataFrame(rows, "b string, m long, t int, s double"), "b", "m", "s", ["t"]).collect()}
+    latest = {m: s for _, m, _, s in rows}
+    order = sorted(latest, key=lambda m: (latest[m], str(m)), reverse=True)
+    assert got == {m: (latest[m], i + 1) for i, m in enumerate(order)}
+
+
+def test_star_join_keeps_and_spreads_rows_without_a_key(spark):
+    fact = spark.createDataFrame([(None, i) for i in range(400)] + [(1, -1), (9, -2)], "k int, v int")
+    dim = spark.createDataFrame([(1, "one"), (None, "none")], "id int, label string")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = star_join(fact, [(dim, "k", "id")]).withColumn("task", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert {r["v"]: r["label"] for r in joined} == {i: None for i in range(400)} | {-1: "one", -2: None}
+    assert len({r["task"] for r in joined if r["k"] is None}) > 4
+
+
+def test_positions_across_many_ranges(spark, separate_ranges):
     rng = random.Random(9)
     base = dt.datetime(2024, 1, 1)
     rows = [("hot" if i % 3 else f"g{i % 5}", base + dt.timedelta(seconds=rng.randint(0, 40)),
