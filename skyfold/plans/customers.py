@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyfold.functions.casts import band
+from skyfold.functions.casts import band, strict_date
 from skyfold.operators.joins import point_in_time
 from skyfold.operators.tables import delete_stored, scd2
 from skyfold.operators.windows import recency
@@ -56,6 +56,27 @@ def run_prune_customer_exports(spark: SparkSession, data_dir: str, keep: int = 5
     return placed.select("customer_id", "snapshot_date", "recency", F.when(F.col("recency") <= keep, "keep").otherwise("delete").alias("action"))
 
 
+def curated_customers(snaps: DataFrame) -> DataFrame:
+    """Each customer's newest attributes in one spelling; a signup date in neither of the two known forms gives null."""
+    newest = snaps.groupBy("customer_id").agg(F.max(F.struct("snapshot_date", *TRACKED, "signup_date")).alias("s")).select("customer_id", "s.*")
+    day_first = F.when(F.col("signup_date").rlike(r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.concat_ws("-", *[
+        F.substring("signup_date", at, n) for at, n in ((7, 4), (4, 2), (1, 2))]))
+    parts = newest.withColumn("_day_first", day_first)
+    tidy = lambda c: F.lower(F.trim(c)).alias(c)
+    return parts.select("customer_id", F.trim("name").alias("name"), tidy("email"), tidy("segment"),
+                        F.coalesce(strict_date("signup_date"), strict_date("_day_first")).alias("signup_date"), "country")
+
+
+def run_customer_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the curated customers in one folder per segment and return them."""
+    prepare(spark)
+    out = out_dir or run_folder(spark, "customer_segments")
+    curated = curated_customers(snapshots(spark, data_dir))
+    # The folder name is a copy, so null and empty segments stay apart in the rows.
+    write_partitioned(curated.withColumn("segment_folder", F.col("segment")), out, ["segment_folder"])
+    return spark.read.parquet(out).drop("segment_folder")
+
+
 def latest_segment(snaps: DataFrame) -> DataFrame:
     """Segment of each customer's newest snapshot."""
     return snaps.groupBy("customer_id").agg(F.max_by("segment", "snapshot_date").alias("customer_tier"))
@@ -164,3 +185,12 @@ SELECT customer_id, snapshot_date, CAST(n AS INTEGER) AS recency, CASE WHEN n <=
 FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC) AS n
       FROM (SELECT DISTINCT customer_id, snapshot_date FROM customer_snapshots))
 """
+
+CUSTOMER_SEGMENTS_SQL = """
+SELECT customer_id, trim(name, ' ') AS name, lower(trim(email, ' ')) AS email, lower(trim(segment, ' ')) AS segment,
+       CAST(coalesce(CASE WHEN regexp_full_match(signup_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_strptime(signup_date, '%Y-%m-%d') END,
+                     CASE WHEN regexp_full_match(signup_date, '[0-9]{2}/[0-9]{2}/[0-9]{4}') THEN try_strptime(signup_date, '%d/%m/%Y') END)
+            AS DATE) AS signup_date, country
+FROM customer_snapshots
+QUALIFY row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC) = 1
+"""

@@ -17,14 +17,18 @@ from skyfold.functions.casts import finite_float
 from skyfold.operators.joins import intervals, point_in_time
 from skyfold.operators.tables import check_additive
 from skyfold.operators.windows import positions
-from skyfold.plans.orders import BUSINESS_COLUMNS, order_feed, typed_copy
+from skyfold.plans.orders import BUSINESS_COLUMNS, ROWS_PER_FILE, order_feed, typed_copy
 from skyfold.plans.customers import snapshots
 from skyfold.session import prepare, run_folder
-from skyfold.sources.tables import spread_for_folders
+from skyfold.sources.tables import all_string_schema, spread_for_folders
 
 
 # ---------------------------------------------------------------- raw landing
 
+# Doubled quotes and quoted line breaks keep any text; a null is an empty field and empty text a quoted one.
+LANDED_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def land_batches(raw: DataFrame, zone: str, source: str = "order_feed", schema_version: str = "v1") -> DataFrame:
     """Write each landing day's rows unchanged as header CSV under year=/month=/day= folders.
 
@@ -36,8 +40,7 @@ def land_batches(raw: DataFrame, zone: str, source: str = "order_feed", schema_v
     batches = raw.withColumn("batch_date", day).withColumns(
         {"year": F.year(day), "month": F.month(day), "day": F.dayofmonth(day)})
     (spread_for_folders(batches.drop("batch_date"), ["year", "month", "day"]).write.mode("overwrite")
-     .options(header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-              timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+     .options(**LANDED_TEXT, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .partitionBy("year", "month", "day").csv(zone))
     manifest = batches.groupBy("batch_date", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("record_count")).select(
@@ -46,9 +49,39 @@ def land_batches(raw: DataFrame, zone: str, source: str = "order_feed", schema_v
         F.array(*[F.lit(c) for c in BUSINESS_COLUMNS]).alias("columns"), "year", "month", "day")
     spread_for_folders(manifest, ["year", "month", "day"]).write.mode("overwrite") \
         .partitionBy("year", "month", "day").json(f"{zone}/_manifests")
+    return read_manifests(raw.sparkSession, zone)
+
+
+def read_manifests(spark: SparkSession, zone: str) -> DataFrame:
     schema = "batch_date date, source string, record_count bigint, schema_version string, columns array<string>"
-    return raw.sparkSession.read.schema(schema).json(f"{zone}/_manifests").select(
-        "batch_date", "source", "record_count", "schema_version", "columns")
+    return spark.read.schema(schema).json(f"{zone}/_manifests").select(*[c.split()[0] for c in schema.split(", ")])
+
+
+def read_landed(spark: SparkSession, zone: str) -> DataFrame:
+    """The landed rows as text, exactly as they were, with the day of their batch."""
+    schema = all_string_schema([*BUSINESS_COLUMNS, "source_file", "landed_at"]).add("year", "integer").add("month", "integer").add("day", "integer")
+    # An empty field reads as this mark, which stands for null; quoted empty text stays empty.
+    rows = spark.read.schema(schema).options(**LANDED_TEXT, multiLine=True, nullValue="\u0001").csv(zone)
+    return rows.select(F.make_date("year", "month", "day").alias("batch_date"), *BUSINESS_COLUMNS)
+
+
+def restore(spark: SparkSession, zone: str, out: str) -> DataFrame:
+    """Rebuild the raw rows from the landed files alone; an error names batches whose row count is not the manifest's."""
+    read_landed(spark, zone).write.mode("overwrite").parquet(out)
+    rows = spark.read.parquet(out)
+    counts = rows.groupBy("batch_date").agg(F.count(F.lit(1)).alias("rows_read"))
+    compared = read_manifests(spark, zone).join(counts, "batch_date", "full").filter("NOT rows_read <=> record_count").orderBy("batch_date")
+    wrong = [f"{r['batch_date']}: {r['rows_read']} of {r['record_count']}" for r in compared.limit(20).collect()]
+    if wrong:
+        raise RuntimeError("batches differ from their manifests: " + "; ".join(wrong))
+    return rows
+
+
+def run_raw_zone_restore(spark: SparkSession, data_dir: str) -> DataFrame:
+    prepare(spark)
+    out = run_folder(spark, "raw_zone_restore")
+    land_batches(order_feed(spark, data_dir), f"{out}/zone")
+    return restore(spark, f"{out}/zone", f"{out}/rows")
 
 
 def run_raw_batch_landing(spark: SparkSession, data_dir: str, zone: str | None = None) -> DataFrame:
@@ -157,11 +190,12 @@ def cluster(df: DataFrame, date_col: str, key_col: str, files: int) -> DataFrame
         .drop("_z", "_date_step", "_key_step")
 
 
-def run_cluster_orders(spark: SparkSession, data_dir: str, files: int = 8, out_dir: str | None = None) -> DataFrame:
+def run_cluster_orders(spark: SparkSession, data_dir: str, files: int | None = None, out_dir: str | None = None) -> DataFrame:
     from skyfold.plans.versioned import TABLE_COLUMNS, as_of_version, build_table
     prepare(spark)
     table = as_of_version(spark, build_table(spark, data_dir)).select(*TABLE_COLUMNS)
     out = out_dir or run_folder(spark, "clustered_orders")
+    files = files or 8 + table.count() // ROWS_PER_FILE
     cluster(table, "order_date", "product", files).write.mode("overwrite").parquet(f"{out}/orders")
     return spark.read.parquet(f"{out}/orders").select(*TABLE_COLUMNS)
 
@@ -191,3 +225,8 @@ SELECT CAST(landed_at AS DATE) AS batch_date, 'order_feed' AS source, count(*) A
        ['order_id', 'customer_id', 'product', 'amount', 'quantity', 'order_date', 'status', 'region'] AS columns
 FROM order_feed GROUP BY 1
 """
+
+RAW_ZONE_RESTORE_SQL = """
+SELECT CAST(landed_at AS DATE) AS batch_date, order_id, customer_id, product, amount, quantity, order_date, status, region
+FROM order_feed
+"""

@@ -168,6 +168,25 @@ def run_dependency_failures(spark: SparkSession, data_dir: str, as_of=None, look
                                               F.avg("duration").alias("avg_duration"))
 
 
+def tenant_usage(reqs: DataFrame, deps: DataFrame) -> DataFrame:
+    """Calls, failures and time of each backing service per tenant, through the operation that made the call.
+
+    Calls are summed per operation before they meet its tenant, that of its first request that names one.
+    """
+    calls = deps.groupBy("operation_id", "type", "target").agg(
+        F.count(F.lit(1)).alias("calls"), F.count_if(~F.col("success")).alias("failed"), F.sum("duration").alias("total_ms"))
+    tenant = F.col("customDimensions")["tenant"]
+    tenants = reqs.filter(tenant.isNotNull()).groupBy("operation_id").agg(F.min_by(tenant, F.struct("timestamp", "id")).alias("tenant"))
+    return calls.join(tenants, "operation_id", "left").groupBy("tenant", "type", "target").agg(
+        F.sum("calls").alias("calls"), F.sum("failed").alias("failed"), F.coalesce(F.sum("total_ms"), F.lit(0.0)).alias("total_ms"))
+
+
+def run_tenant_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage of every tenant, the costliest first."""
+    prepare(spark)
+    return tenant_usage(requests(spark, data_dir), dependencies(spark, data_dir)).orderBy(F.col("total_ms").desc(), "tenant", "type", "target")
+
+
 def service_map(reqs: DataFrame, deps: DataFrame) -> DataFrame:
     """Caller -> target edges; operations counts ids that also appear among requests.
 
@@ -796,3 +815,12 @@ GROUP BY 1, 2
 ORDER BY requests DESC, resultCode ASC NULLS FIRST, path ASC NULLS FIRST
 LIMIT 20
 """
+
+TENANT_USAGE_SQL = """
+WITH t AS (
+    SELECT operation_id, arg_min(customDimensions['tenant'], (timestamp, id)) AS tenant FROM app_requests
+    WHERE customDimensions['tenant'] IS NOT NULL GROUP BY 1)
+SELECT t.tenant, d.type, d.target, count(*) AS calls, count(*) FILTER (WHERE NOT d.success) AS failed, coalesce(sum(d.duration), 0) AS total_ms
+FROM app_dependencies d LEFT JOIN t ON t.operation_id = d.operation_id
+GROUP BY 1, 2, 3
+"""

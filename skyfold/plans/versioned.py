@@ -22,7 +22,7 @@ from pyspark.sql.utils import AnalysisException
 from skyfold.operators.relational import latest_per_key
 from skyfold.operators.tables import upsert
 from skyfold.plans.orders import clean_orders, order_feed, revenue_fact, type_orders
-from skyfold.session import prepare, run_folder
+from skyfold.session import one_at_a_time, prepare, run_folder
 from skyfold.sources.tables import spread_for_folders
 
 TABLE_COLUMNS = ["order_id", "customer_id", "product", "amount", "quantity", "total_amount",
@@ -213,34 +213,43 @@ def stage_table(table: DataFrame, as_of: dt.date, min_date: dt.date = dt.date(20
 
 
 def daily_run(spark: SparkSession, data_dir: str, run_date: dt.date, lake: str) -> DataFrame:
-    """One daily run into a lake folder: copy, merge, stage, mart, test. Re-running changes nothing."""
+    """One daily run into a lake folder: copy, check, merge, stage, build the mart.
+
+    Only one run at a time may use the folder. The mart comes from the table as it stood after ``run_date``, so
+    running a day again gives the same mart whatever ran since. It is built even if a check failed, for whoever looks
+    into it, but other jobs get it from released_mart, which refuses it then.
+    """
     from skyfold.plans.quality import order_checks, run_suite
     prepare(spark)
-    end = dt.datetime.combine(run_date + dt.timedelta(days=1), dt.time())
-    month_start = dt.datetime.combine(run_date.replace(day=1), dt.time())
-    raw = order_feed(spark, data_dir)
-    # 1. copy the month's raw files into the lake's raw zone
-    month_rows = raw.filter((F.col("landed_at") >= F.lit(month_start)) & (F.col("landed_at") < F.lit(end)))
-    month_rows.write.mode("overwrite").parquet(f"{lake}/raw/{run_date:%Y/%m}")
-    # 2-3. clean, type and upsert every day landed so far (days already applied are skipped)
-    apply_batches(spark, merge_source(raw.filter(F.col("landed_at") < F.lit(end))), f"{lake}/orders")
-    # 4-5. stage the merged table and build the mart
-    staged = stage_table(as_of_version(spark, f"{lake}/orders"), as_of=run_date + dt.timedelta(days=1))
-    mart = revenue_fact(staged)
-    mart.repartitionByRange("order_date").sortWithinPartitions("order_date", "product_name") \
-        .write.mode("overwrite").parquet(f"{lake}/marts/fct_daily_revenue")
-    # 6. test the month's raw rows and record the run's outcome
-    report = run_suite(spark.read.parquet(f"{lake}/raw/{run_date:%Y/%m}"), order_checks())
-    report.write.mode("overwrite").parquet(f"{lake}/quality/{run_date:%Y-%m-%d}")
-    failed = spark.read.parquet(f"{lake}/quality/{run_date:%Y-%m-%d}").filter(~F.col("passed")).count()
-    spark.createDataFrame([(run_date, "failed" if failed else "succeeded", failed)],
-                          "run_date date, state string, failed_checks long") \
-        .write.mode("overwrite").parquet(f"{lake}/runs/{run_date:%Y-%m-%d}")
-    return spark.read.parquet(f"{lake}/marts/fct_daily_revenue").select(
+    day = f"{run_date:%Y-%m-%d}"
+    start = dt.datetime.combine(run_date, dt.time(), dt.timezone.utc)
+    end = start + dt.timedelta(days=1)
+    with one_at_a_time(spark, lake):
+        raw = order_feed(spark, data_dir).filter(F.col("landed_at") < F.lit(end))
+        month = f"{lake}/raw/{run_date:%Y/%m}/until={day}"
+        raw.filter(F.col("landed_at") >= F.lit(start.replace(day=1))).write.mode("overwrite").parquet(month)
+        run_suite(spark.read.parquet(month), order_checks()).write.mode("overwrite").parquet(f"{lake}/quality/{day}")
+        failed = spark.read.parquet(f"{lake}/quality/{day}").filter(~F.col("passed")).count()
+        apply_batches(spark, merge_source(raw), f"{lake}/orders")
+        version = history(spark, f"{lake}/orders").filter(F.col("batch_date") <= F.lit(run_date)).agg(F.max("version")).first()[0]
+        staged = stage_table(as_of_version(spark, f"{lake}/orders", version), as_of=end.date())
+        revenue_fact(staged).repartitionByRange("order_date").sortWithinPartitions("order_date", "product_name") \
+            .write.mode("overwrite").parquet(f"{lake}/marts/fct_daily_revenue/{day}")
+        spark.createDataFrame([(run_date, "failed" if failed else "succeeded", failed)],
+                              "run_date date, state string, failed_checks long") \
+            .write.mode("overwrite").parquet(f"{lake}/runs/{day}")
+    return spark.read.parquet(f"{lake}/marts/fct_daily_revenue/{day}").select(
         "order_date", "product_name", "daily_revenue", "order_count", "units_sold", "avg_order_value",
         "unique_customers", "cumulative_revenue", "rolling_7d_avg_revenue", "revenue_rank_on_date")
 
 
+def released_mart(spark: SparkSession, lake: str, run_date: dt.date) -> DataFrame:
+    """The mart of a day for the jobs that follow; QualityGateFailed if a check of that run failed."""
+    from skyfold.plans.quality import gate
+    gate(spark.read.parquet(f"{lake}/quality/{run_date:%Y-%m-%d}"))
+    return spark.read.parquet(f"{lake}/marts/fct_daily_revenue/{run_date:%Y-%m-%d}")
+
+
 def run_daily_orders_run(spark: SparkSession, data_dir: str, run_date: dt.date = dt.date(2024, 3, 31)) -> DataFrame:
     prepare(spark)
     return daily_run(spark, data_dir, run_date, run_folder(spark, "daily_orders_run"))

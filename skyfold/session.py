@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import contextlib
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -58,3 +60,19 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job, below the checkpoint root."""
     return f"{checkpoint_root(spark)}/skyfold/{job}/{uuid.uuid4().hex}"
+
+
+@contextlib.contextmanager
+def one_at_a_time(spark: SparkSession, folder: str) -> Iterator[None]:
+    """Hold a folder for one run; a second run is refused until the first has ended.
+
+    The mark is a file that the store creates only once. A run that died leaves it, and the error names it.
+    """
+    mark = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_running")
+    store = mark.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not store.createNewFile(mark):
+        raise RuntimeError(f"another run is at work; if it has died, remove {mark.toString()}")
+    try:
+        yield
+    finally:
+        store.delete(mark, False)

@@ -17,9 +17,10 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one source table stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(data_dir, name))
+def read_table(spark: SparkSession, data_dir: str, name: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read one source table stored as ``<data_dir>/<name>.parquet``, with a declared schema if given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -150,25 +151,3 @@ def read_access_log(spark: SparkSession, path: str) -> DataFrame:
     """Web server access logs (combined format) from files or a glob, one typed row per line."""
     from skyfold.plans.weblogs import parse_access_lines
     return parse_access_lines(read_text_lines(spark, path))
-
-
-def materialize(df: DataFrame, name: str, kind: str = "view", bucket_by: list[str] | None = None,
-                buckets: int = 64, sort_by: list[str] | None = None) -> DataFrame:
-    """Publish a result under a name: a temporary view, or a catalog table bucketed and sorted on keys.
-
-    A bucketed table lets later joins and aggregations on the bucket keys
-    skip their shuffle; the table lands in the session's warehouse location.
-    """
-    spark = df.sparkSession
-    if kind == "view":
-        df.createOrReplaceTempView(name)
-    elif kind == "table":
-        writer = df.write.mode("overwrite").format("parquet")
-        if bucket_by:
-            writer = writer.bucketBy(buckets, *bucket_by)
-            if sort_by:
-                writer = writer.sortBy(*sort_by)
-        writer.saveAsTable(name)
-    else:
-        raise ValueError(f"unknown kind {kind}")
-    return spark.table(name)

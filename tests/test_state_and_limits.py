@@ -3,29 +3,61 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyfold.functions.time import since
 from skyfold.operators.joins import ancestors
-from skyfold.plans.lake import cluster, land_batches
+from skyfold.plans.lake import cluster, land_batches, restore
 from skyfold.plans.monitoring import host_cpu_partials, merge_host_windows
+from skyfold.plans.orders import BUSINESS_COLUMNS, bulk_load
 from skyfold.plans.quality import QualityGateFailed, gate, row_count_between, run_suite
-from skyfold.streaming.orders import ORDER_STATE_SCHEMA, apply_events, spikes_among
+from skyfold.plans.versioned import daily_run, released_mart
+from skyfold.session import one_at_a_time
+from skyfold.streaming.orders import read_order_table, spikes_among, start_capture, start_order_table
 from skyfold.streaming.runner import BatchState
 
 T = dt.datetime(2024, 1, 5, 12, tzinfo=dt.timezone.utc)
 
 
-def test_a_completion_prices_an_order_for_good(spark):
-    schema = "order_id string, subject string, customer_id string, quantity int, total double, enqueued_time timestamp, sequence_number long"
-    events = [("o", s, "c", 2, 50.0, T + dt.timedelta(minutes=i), i) for i, s in enumerate(["order.created", "payment.completed", "payment.failed"])]
-    empty = spark.createDataFrame([], ORDER_STATE_SCHEMA)
-    once = apply_events(empty, spark.createDataFrame(events, schema))
-    twice = apply_events(apply_events(empty, spark.createDataFrame(events[:2], schema)), spark.createDataFrame(events[2:], schema))
-    for table in (once, twice):
-        row = table.first()
-        assert (row.status, row.total) == ("failed", 19.98)
+def test_every_split_of_the_events_gives_one_order_table(spark, tmp_path):
+    at = lambda i: T + dt.timedelta(minutes=i)
+    events = [("o", "order.created", 0), ("o", "payment.completed", 1), ("o", "payment.failed", 2), ("late", "order.completed", 5), ("late", "order.created", 4)]
+    rows = [(f"m{i}", 0, n, at(n), subject, 1, json.dumps({"order_id": order, "customer_id": "c", "quantity": 2, "total": 50.0}))
+            for i, (order, subject, n) in enumerate(events)]
+    schema = ("message_id string, partition_id int, sequence_number long, enqueued_time timestamp, subject string, delivery_count int, body string")
+    for n, batches in enumerate(([rows], [[rows[0], rows[2], rows[3]], [rows[1], rows[4], rows[0]]], [[r] for r in reversed(rows)])):
+        for batch in batches:
+            spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/{n}/order_messages.parquet")
+            start_order_table(spark, f"{tmp_path}/{n}", f"{tmp_path}/{n}/out")
+        table = {r["order_id"]: (r["status"], r["total"], r["updated_at"].astimezone(dt.timezone.utc)) for r in read_order_table(spark, f"{tmp_path}/{n}/out").collect()}
+        assert table == {"o": ("failed", 19.98, at(2)), "late": ("completed", 19.98, at(5))}
+
+
+def test_a_day_run_again_gives_the_same_mart(spark, sf0001, tmp_path):
+    lake, day = f"{tmp_path}/lake", dt.date(2024, 2, 15)
+    rows = lambda d: sorted(map(str, daily_run(spark, sf0001, d, lake).collect()))
+    first = rows(day)
+    assert rows(dt.date(2024, 3, 31)) != first
+    assert rows(day) == first
+    with pytest.raises(QualityGateFailed):
+        released_mart(spark, lake, day)
+    with one_at_a_time(spark, lake), pytest.raises(RuntimeError, match="another run"):
+        rows(day)
+    assert rows(day) == first
+
+
+def test_messages_are_captured_every_five_minutes(spark, sf0001, tmp_path):
+    query = start_capture(spark, sf0001, str(tmp_path))
+    try:
+        query.processAllAvailable()
+        assert spark.read.parquet(f"{tmp_path}/archive").count() == spark.read.parquet(f"{sf0001}/order_messages.parquet").count()
+        waits = query.status["isTriggerActive"]
+    finally:
+        query.stop()
+    assert not waits
 
 
 def test_only_the_first_batch_starts_without_state(spark, tmp_path):
@@ -70,14 +102,27 @@ def test_cycles_of_scopes_end(spark):
 
 
 def test_landed_text_is_unchanged(spark, tmp_path):
-    from skyfold.plans.orders import BUSINESS_COLUMNS
-
-    names = [*BUSINESS_COLUMNS, "source_file"]
-    row = tuple(f"  {c} " for c in names)
-    df = spark.createDataFrame([(*row, T.replace(microsecond=123456))], ", ".join(f"{c} string" for c in names) + ", landed_at timestamp")
-    land_batches(df, str(tmp_path / "zone"))
-    back = spark.read.csv(str(tmp_path / "zone"), header=True, schema=df.schema, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
-    assert back.select(*df.columns).collect() == df.collect()
+    texts = ["  a ", "", None, 'say "x"', '"', '\\', 'a\\"b\\', "a,b", "one\ntwo", "one\r\ntwo\r", "é\u00a0漢", "#", "null", "\ttab", "''", "a\\"]
+    rows = [(*[texts[(i + j) % len(texts)] for j in range(8)], f"f{i}.csv", T - dt.timedelta(days=i % 3)) for i in range(len(texts))]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in BUSINESS_COLUMNS) + ", source_file string, landed_at timestamp")
+    land_batches(df, f"{tmp_path}/zone")
+    back = restore(spark, f"{tmp_path}/zone", f"{tmp_path}/rows")
+    assert sorted(map(str, back.collect())) == sorted(map(str, df.select(F.to_date("landed_at").alias("batch_date"), *BUSINESS_COLUMNS).collect()))
+    df.limit(1).drop("landed_at").write.mode("append").csv(f"{tmp_path}/zone/year=2024/month=1/day=5", header=True)
+    with pytest.raises(RuntimeError, match="2024-01-05: 7 of 6"):
+        restore(spark, f"{tmp_path}/zone", f"{tmp_path}/rows")
+
+
+def test_joins_on_a_loaded_table_do_not_shuffle_it(spark, tmp_path):
+    rows = spark.range(500).selectExpr("if(id % 5 = 0, null, concat('o', id)) AS order_id", "'p' AS product")
+    table = bulk_load(rows, "fact_orders_of_a_test", f"{tmp_path}/fact", rows_per_file=50)
+    assert bulk_load(rows, "fact_orders_of_a_test", f"{tmp_path}/fact", rows_per_file=7).count() == 1000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = table.join(rows.select("order_id"), "order_id")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
 
 
 def test_clustered_files_are_narrow_in_both_columns(spark):
