@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyfold.llm.hashing import LETTERS_AND_DIGITS, word_hashes, word_sequences
-from skyfold.llm.storage import saved
+from skyfold.llm.storage import saved, with_plain_names
 from skyfold.sources.tables import read_table
 
 WORDS = 3
@@ -145,5 +145,8 @@ def run_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    return documents.join(find_benchmark_items(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """The documents that hold no benchmark item; each row is judged by its own text, whatever its id."""
+    key = F.xxhash64("text")
+    found = find_benchmark_items(documents.select(key.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_found")).distinct()
+    plain = with_plain_names(documents, "text")
+    return plain.join(found, key == F.col("_found"), "left_anti").toDF(*documents.columns)

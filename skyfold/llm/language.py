@@ -12,7 +12,6 @@ Equal shares go to the language first in alphabetical order. The label of the ro
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyfold.llm.storage import with_plain_names
 from skyfold.sources.tables import read_table
 
 UNKNOWN = "und"
 _BUCKETS = 1 << 15
-_LETTER = re.compile(r"[^\W\d_]")
 _ROUNDS, _ENOUGH = 30, 1e-3
 
 
@@ -67,7 +66,7 @@ class LanguageModel:
 
     def mixture(self, text: str | None) -> tuple[str, float, dict[str, float]]:
         """(language, its share, shares of all languages believed to occur)."""
-        if not self.languages or not text or not _LETTER.search(text):
+        if not self.languages or not text or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0, {}
         n = np.bincount(sequence_buckets(text), minlength=_BUCKETS)
         used = np.flatnonzero(n)
@@ -140,6 +139,6 @@ def keep_known_languages(documents: DataFrame) -> DataFrame:
     model = LanguageModel(documents)
     if not model.languages:
         return documents.filter(F.col("text").rlike(r"\p{L}"))
-    found = identify_language(documents, model, (*documents.columns,))
-    label = F.coalesce("lang", "lang_pred").alias("lang")
-    return found.filter(F.col("lang_pred") != UNKNOWN).select(*[label if c == "lang" else F.col(c) for c in documents.columns])
+    plain = with_plain_names(documents, "text", "lang")
+    found = identify_language(plain, model, (*plain.columns,)).filter(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*plain.columns).toDF(*documents.columns)

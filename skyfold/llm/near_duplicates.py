@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from skyfold.llm.graph import connected_components
 from skyfold.llm.hashing import scrambled, word_hashes, word_sequences
-from skyfold.llm.storage import saved
+from skyfold.llm.storage import saved, with_plain_names
 from skyfold.sources.tables import read_table
 
 WORDS = 5
@@ -182,8 +182,9 @@ def keep_one_of_each(documents: DataFrame) -> DataFrame:
     node = F.xxhash64("text")
     copies = marked.filter("doc_id <> class_id").select("doc_id", "node")
     repeated = marked.filter("doc_id = class_id").groupBy("doc_id", "node").count().filter("count > 1").select("doc_id", "node")
-    named = documents.withColumn("node", node)
-    kept = named.join(copies.union(repeated).distinct(), ["doc_id", "node"], "left_anti").select(*documents.columns)
-    if repeated.isEmpty():
-        return kept
-    return kept.union(named.join(repeated, ["doc_id", "node"], "left_semi").dropDuplicates(["doc_id"]).select(*documents.columns))
+    plain = with_plain_names(documents, "doc_id", "text")
+    named = plain.withColumn("node", node)
+    kept = named.join(copies.union(repeated).distinct(), ["doc_id", "node"], "left_anti").select(*plain.columns)
+    if not repeated.isEmpty():
+        kept = kept.union(named.join(repeated, ["doc_id", "node"], "left_semi").dropDuplicates(["doc_id"]).select(*plain.columns))
+    return kept.toDF(*documents.columns)

@@ -46,7 +46,6 @@ class WordIds:
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
         vocabulary = self._tokenizer.get_vocab()
         self._n_bytes = np.zeros(max(vocabulary.values()) + 1, "i8")
         for token, i in vocabulary.items():  # a byte-level vocabulary writes each byte as one character

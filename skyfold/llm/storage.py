@@ -16,3 +16,11 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     path = run_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_plain_names(df: DataFrame, *keep: str) -> DataFrame:
+    """The table with numbers for names, but for the columns in `keep`, so that names of added columns never clash.
+
+    `.toDF(*df.columns)` gives the names back.
+    """
+    return df.toDF(*[c if c in keep else f"column_{i}" for i, c in enumerate(df.columns)])

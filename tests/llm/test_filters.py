@@ -7,6 +7,8 @@ import pytest
 
 from skyfold.llm.decontamination import align, drop_contaminated, find_benchmark_items
 from skyfold.llm.language import LanguageModel, identify_language, keep_known_languages
+from skyfold.llm.lines import drop_repeated_lines
+from skyfold.llm.near_duplicates import keep_one_of_each
 from skyfold.llm.url_filter import filter_urls
 
 SYLLABLES = {"aa": ["the", "ing", "th", "er"], "bb": ["der", "ung", "sch", "ein"], "cc": ["que", "eau", "ment", "oi"]}
@@ -38,6 +40,26 @@ def test_unlabelled_texts_stay(spark):
     assert sorted(map(tuple, keep_known_languages(df).collect())) == rows[:2]
 
 
+def test_number_signs_are_no_letters_and_any_column_name_is_kept(spark):
+    rows = [(1, "the cat sat on the mat", "en", "a"), (2, "½ ² Ⅷ", None, "b"), (3, "le chat est sur le tapis", None, "c")]
+    for name in ("lang_pred", "score", "mixture", "_text", "node", "kept", "_id", "_hash", "bucket"):
+        df = spark.createDataFrame(rows, f"doc_id long, text string, lang string, {name} string")
+        if name == "lang_pred":
+            assert {r.doc_id: r.lang_pred for r in identify_language(df.drop(name), LanguageModel(df)).collect()}[2] == "und"
+        assert sorted((r.doc_id, r[name]) for r in keep_known_languages(df).collect()) == [(1, "a"), (3, "c")]
+        for stage in (drop_repeated_lines, keep_one_of_each) if name in ("node", "kept", "_id") else ():
+            kept = stage(df)
+            assert kept.columns == df.columns and sorted((r.doc_id, r[name]) for r in kept.collect()) == [(1, "a"), (2, "b"), (3, "c")]
+
+
+def test_rows_are_cleaned_by_their_text_whatever_their_id(spark):
+    item = "seven brown foxes counted every lantern beside the old harbour wall"
+    docs = spark.createDataFrame([(None, f"so {item} again", 1), (4, "a clean text", 2), (4, f"{item} here", 3), (None, None, 4)],
+                                 "doc_id long, text string, _found int")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert sorted(r["_found"] for r in drop_contaminated(docs, benchmark).collect()) == [2, 4]
+
+
 def test_url_rules_and_aliases(spark):
     link = '<link rel="canonical" href="%s">'
     rows = [

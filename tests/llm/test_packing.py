@@ -14,13 +14,13 @@ FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(FILE), reason="TOKENIZER_DIR holds no vocabulary")
 # Made-up texts with odd spacing, marks and scripts.
 TEXTS = ["", None, " ", "  ", "a", "Two  spaces,  three   four.", "line\nline \n\n end.\n", "tab\there\r\n\x1cfs",
-         "it's don't.,, x. ,y .z", "été\xa0naïve 中文 текст", "\0null \0x", "ends in space ", "<|endoftext|> is text", "one two " * 3000]
+         "it's don't.,, x. ,y .z", "été\xa0naïve 中文 текст", "\0null \0x", "ends in space ", "<|endoftext|> is text", "a <|endoftext|> b",
+         "x<|endoftext|>.y  <|endoftext|>  z,<|endoftext|>\n", "one two " * 3000]
 
 
 def whole(text):
     from tokenizers import Tokenizer
     t = Tokenizer.from_file(FILE)
-    t.encode_special_tokens = True
     return t.encode(text, add_special_tokens=False).ids
 
 
@@ -38,7 +38,6 @@ def test_any_spacing(text):
 if os.path.exists(FILE):
     from tokenizers import Tokenizer
     WORDS, TOKENIZER = WordIds(FILE), Tokenizer.from_file(FILE)
-    TOKENIZER.encode_special_tokens = True
 
 
 def test_sequences_are_gapless_and_whole(spark):
