@@ -8,8 +8,8 @@ interleave. Round h sorts all suffixes by h bytes and marks where neighbours sti
 the marks bound the repeated strings, and no merged suffix was ever compared or sorted again.
 
 Texts are UTF-8; null texts count as empty. Matches never cross documents. Texts under 100 bytes stay whole.
-Rows without an id count as the first document, and rows with equal ids and equal texts are judged alike. An
-empty table gives an empty result.
+Rows without an id come first. Different texts with one id, or without any, count as documents in the order of their
+hashes; rows with equal ids and equal texts are judged alike. An empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.compute import array_sort_indices
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyfold.llm.hashing import scrambled
 from skyfold.llm.storage import saved
+from skyfold.operators.joins import join_null_safe
+from skyfold.operators.windows import positions
 from skyfold.sources.tables import read_table
 
 LENGTH = 100
@@ -87,18 +90,23 @@ def shard_order(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 def merge_shards(before: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Interleave of the shards' suffix orders, and a number for each run of suffixes that agree in `depth` bytes."""
-    symbols = np.concatenate(before)
-    shard = np.repeat(np.arange(len(before), dtype="u2"), [len(b) for b in before])
-    ends = int((symbols == 0).sum())
-    run = np.zeros(len(symbols), "i4")
+    lengths = np.array([len(b) for b in before])
+    counts = np.bincount(np.concatenate(before), minlength=256)
+    used = np.flatnonzero(counts)
+    in_order = np.repeat(used.astype("u1"), counts[used])
+    ends = int(counts[0])
+    shard = np.repeat(np.arange(len(before), dtype=np.min_scalar_type(len(before))), lengths)
+    run = np.zeros(len(shard), "i4")
+    first = np.ones(len(shard), "?")
+    symbol = np.empty(len(shard), "u1")
     for _ in range(depth):
-        symbol = np.empty_like(symbols)
-        symbol[np.argsort(shard, kind="stable")] = symbols  # each shard is read in its own order
-        order = np.argsort(symbol, kind="stable")
-        shard, symbol, run = shard[order], symbol[order], run[order]
+        for k, own in enumerate(before):  # each shard is read in its own order
+            symbol[shard == k] = own
+        order = array_sort_indices(pa.array(symbol)).to_numpy().view("i8")  # counts symbols, so equal ones keep their order
+        shard, run = shard[order], run[order]
         shard[:ends].sort()
-        new = (symbol[1:] != symbol[:-1]) | (run[1:] != run[:-1]) | (symbol[1:] == 0)
-        run = np.concatenate(([0], np.cumsum(new))).astype("i4")
+        first[1:] = (in_order[1:] != in_order[:-1]) | (run[1:] != run[:-1]) | (in_order[1:] == 0)
+        run = np.cumsum(first, dtype="i4")
     return shard, run
 
 
@@ -191,8 +199,16 @@ _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256
 
 def remove_repeated_strings(documents: DataFrame) -> DataFrame:
     """Per document: its bytes, how many of them repeat earlier strings in how many runs, and a digest of the rest."""
-    texts = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc_id"),
-                             F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("bytes"))
+    texts = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("bytes"))
+    named = texts.groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR doc_id IS NULL")
+    if not named.isEmpty():
+        # Ids alone don't tell these texts apart: number all texts by id, then by their hash.
+        texts = texts.withColumn("_hash", F.xxhash64("bytes"))
+        places = positions(texts.select("doc_id", "_hash").distinct().withColumn("_order", F.struct("doc_id", "_hash")), [], "_order", "_place")
+        numbered = join_null_safe(texts, places.drop("_order"), ["doc_id", "_hash"])
+        found = remove_repeated_strings(numbered.select(F.col("_place").alias("doc_id"), F.col("bytes").cast("string").alias("text")).distinct())
+        rows = numbered.select(F.col("doc_id").alias("_id"), "_place")
+        return rows.join(found, F.col("_place") == F.col("doc_id")).select(F.col("_id").alias("doc_id"), *found.columns[1:])
     spans = find_repeated_spans(texts).groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,8 +222,7 @@ def remove_repeated_strings(documents: DataFrame) -> DataFrame:
                     else:
                         runs.append([start, end])
                 kept = b"".join(text[a:b] for a, b in zip([0, *[r[1] for r in runs]], [*[r[0] for r in runs], len(text)]))
-                doc_id = doc_id.as_py()
-                rows.append((None if doc_id == -2**63 else doc_id, len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
+                rows.append((doc_id.as_py(), len(text), len(text) - len(kept), len(runs), hashlib.sha256(kept).hexdigest()))
             kinds = [pa.int64()] * 4 + [pa.string()]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, list(zip(*rows)) or [()] * 5, kinds)), [c.split()[0] for c in _RESULT.split(", ")])
 

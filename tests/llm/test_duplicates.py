@@ -163,3 +163,16 @@ def test_repeated_strings_equal_brute_force(spark):
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in remove_repeated_strings(df).collect()}
     assert got == plain_removal(texts)
     assert remove_repeated_strings(df.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_are_separate_documents(spark):
+    rng = random.Random(9)
+    one, two, three = (prose(rng, 40) for _ in range(3))
+    rows = [(1, one), (1, two), (None, three), (None, two + three), (2, one), (3, None), (3, None)]
+    got = sorted((-1 if r.doc_id is None else r.doc_id, r.n_bytes, r.n_removed) for r in
+                 remove_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    size = lambda *texts: sum(len(t) for t in texts)
+    # The texts without an id come first, in the order of their hashes: either the short or the long one holds the first copy.
+    removed = {(i, n): gone for i, n, gone in got if i == -1}
+    assert sum(removed.values()) == size(three)
+    assert [g for g in got if g[0] != -1] == sorted([(1, size(one), 0), (1, size(two), size(two)), (2, size(one), size(one)), (3, 0, 0), (3, 0, 0)])
