@@ -6,10 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def equi_join(left: DataFrame, right: DataFrame, on, how: str = "inner") -> DataFrame:
-    return left.join(right, on, how)
-
-
 def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFrame:
     """Attach the columns of dimensions (table, key in the fact, key in the table); no fact row is lost.
 
@@ -24,22 +20,6 @@ def star_join(fact: DataFrame, dims: list[tuple[DataFrame, str, str]]) -> DataFr
     return fact
 
 
-def without_children(parents: DataFrame, children: DataFrame, parent_key: str, child_key: str) -> DataFrame:
-    """Parents that no child refers to (anti join)."""
-    return parents.join(children.select(F.col(child_key).alias("_ref")).distinct(),
-                        F.col(parent_key) == F.col("_ref"), "left_anti")
-
-
-def match_ranges(events: DataFrame, ranges: DataFrame, value: Column, lo: str, hi: str,
-                 how: str = "inner") -> DataFrame:
-    """Non-equi join of each event to the ranges [lo, hi] holding its value.
-
-    Meant for small range tables (watch lists, rule tables), which Spark
-    broadcasts, so the event side is never shuffled.
-    """
-    return events.join(ranges, value.between(F.col(lo), F.col(hi)), how)
-
-
 def point_in_time(facts: DataFrame, versions: DataFrame, key: str, at: Column,
                   valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Attach to each fact the version of its key valid at time ``at``.

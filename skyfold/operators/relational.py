@@ -1,43 +1,10 @@
-"""Grouping, top-k, de-duplication and partial-aggregate merging."""
+"""Newest row per key, null counts, merging of partial aggregates, and splitting rows by rules."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyfold.functions.casts import col_of
-
-
-def summarize(df: DataFrame, by: list[str] | None = None, having: Column | None = None,
-              **aggs: Column) -> DataFrame:
-    """Grouped (or global) aggregation with an optional filter on the result."""
-    named = [c.alias(n) for n, c in aggs.items()]
-    out = df.groupBy(*(by or [])).agg(*named) if by else df.agg(*named)
-    return out.filter(having) if having is not None else out
-
-
-def top(df: DataFrame, k: int | None, *order: Column, rank_col: str | None = None) -> DataFrame:
-    """The first k rows of an ordering (Spark plans a partial top-k per task).
-
-    ``order`` should end with a unique tie-break so the result is repeatable.
-    With ``rank_col``, a 1-based position is added (computed over the k rows only).
-    """
-    out = df.orderBy(*order)
-    if k is not None:
-        out = out.limit(k)
-    if rank_col:
-        # The limited result is at most k rows, so a global window here is cheap.
-        out = out.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)))
-    return out
-
-
-def order_by(df: DataFrame, *keys: Column) -> DataFrame:
-    return df.orderBy(*keys)
-
-
-def take(df: DataFrame, n: int) -> DataFrame:
-    return df.limit(n)
-
 
 def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
     """One row per key: the row whose ``order`` columns are greatest (nulls lowest).
@@ -52,17 +19,6 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFram
         .select(*df.columns)
 
 
-def dedupe(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
-    """One row per key; the highest ``order_by`` wins (see :func:`latest_per_key`)."""
-    return latest_per_key(df, keys, order_by)
-
-
-def pivot_counts(col: str, values: list[str], names: list[str] | None = None) -> list[Column]:
-    """One count column per listed value, 0 when absent (exact, case-sensitive match)."""
-    names = names or [v for v in values]
-    return [F.count_if(F.col(col) == F.lit(v)).alias(n) for v, n in zip(values, names)]
-
-
 def null_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Nulls per column, all in one scan."""
     return df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])
@@ -78,42 +34,6 @@ def merge_partials(windows: DataFrame, by: list[str], count: str = "order_count"
     ).withColumn("avg_order_value", F.coalesce(F.try_divide("revenue", "orders"), F.lit(0.0)))
 
 
-def union_tables(tables: dict[str, DataFrame], type_col: str = "Type") -> DataFrame:
-    """Stack tables of different schemas, tagging each row with its table name."""
-    out = None
-    for name, df in tables.items():
-        tagged = df.withColumn(type_col, F.lit(name))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
-
-
-def present(required: DataFrame, actual: DataFrame) -> DataFrame:
-    return required.intersect(actual)
-
-
-def missing(expected: DataFrame, actual: DataFrame) -> DataFrame:
-    return expected.subtract(actual)
-
-
-def where(df: DataFrame, *conds: Column, **equals) -> DataFrame:
-    """Filters; keyword filters whose value is None are skipped."""
-    for c in conds:
-        df = df.filter(c)
-    for name, value in equals.items():
-        if value is None:
-            continue
-        df = df.filter(F.col(name).isin(list(value)) if isinstance(value, (list, tuple, set)) else F.col(name) == value)
-    return df
-
-
-def project(df: DataFrame, *cols, **named: Column) -> DataFrame:
-    return df.select(*[col_of(c) for c in cols], *[c.alias(n) for n, c in named.items()])
-
-
-def extend(df: DataFrame, **named: Column) -> DataFrame:
-    return df.withColumns(named)
-
-
 def split_valid(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataFrame]:
     """Rows passing every rule, and the other rows with the names of the rules they fail.
 
@@ -125,29 +45,3 @@ def split_valid(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, Dat
     tagged = df.withColumn("failed_rules", failed)
     return (tagged.filter(F.size("failed_rules") == 0).drop("failed_rules"),
             tagged.filter(F.size("failed_rules") > 0))
-
-
-def lookup(df: DataFrame, **key) -> DataFrame:
-    """Rows whose columns equal the given values (null matches null)."""
-    out = df
-    for col, value in key.items():
-        out = out.filter(F.col(col).eqNullSafe(F.lit(value)))
-    return out
-
-
-def by_time(df: DataFrame, ts: str, step, by: list[str] | None = None, **aggs: Column) -> DataFrame:
-    """Aggregates per time bin (multiples of step since the epoch) and optional keys."""
-    from skyfold.functions.time import bin_start
-    return df.groupBy(bin_start(ts, step).alias("bin"), *(by or [])).agg(*[c.alias(n) for n, c in aggs.items()])
-
-
-def usage_by(df: DataFrame, by: list[str], amount: str) -> DataFrame:
-    """Total and count of an amount per key, largest total first."""
-    return df.groupBy(*by).agg(F.sum(amount).alias("total"), F.count(F.lit(1)).alias("rows")).orderBy(
-        F.col("total").desc_nulls_last(), *[F.col(b).asc_nulls_first() for b in by])
-
-
-def order_by_priority(df: DataFrame, col: str, levels: list[str], ts: str) -> DataFrame:
-    """Order rows by a level list (first = most urgent; unknown levels last), then newest first."""
-    rank = F.array_position(F.array(*[F.lit(v) for v in levels]), F.col(col))
-    return df.orderBy(F.when(rank > 0, rank).otherwise(F.lit(len(levels) + 1)), F.col(ts).desc_nulls_last())

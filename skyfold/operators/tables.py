@@ -68,12 +68,6 @@ def check_additive(old: DataFrame, new: DataFrame) -> None:
             raise TypeError(f"column {f.name} changes type {before[f.name].simpleString()} -> {f.dataType.simpleString()}")
 
 
-def append_evolving(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Stack rows that may carry new nullable columns; older rows read null there."""
-    check_additive(old, new)
-    return old.unionByName(new, allowMissingColumns=True)
-
-
 def scd2(snapshots: DataFrame, keys: list[str], tracked: list[str], ts: str,
          valid_from: str = "valid_from", valid_to: str = "valid_to") -> DataFrame:
     """Type 2 history: one row per stretch of unchanged tracked values.

@@ -1,8 +1,8 @@
-"""Window operators: running totals, rolling means, ranks, previous rows, sessions."""
+"""Window operators: running totals, rolling means, ranks, places in an order, previous rows."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyfold.operators.joins import join_null_safe
@@ -25,12 +25,6 @@ def rank_within(df: DataFrame, x: str, by: list[str], name: str) -> DataFrame:
     return df.withColumn(name, F.rank().over(Window.partitionBy(*by).orderBy(F.col(x).desc())))
 
 
-def with_previous(df: DataFrame, cols: list[str], by: list[str], order: list[str], n: int = 1,
-                  prefix: str = "previous_") -> DataFrame:
-    w = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumns({f"{prefix}{c}": F.lag(c, n).over(w) for c in cols})
-
-
 def recency(df: DataFrame, by: list[str], ts: str, name: str = "recency") -> DataFrame:
     """1 for the newest row of each group, 2 for the next and so on; times must differ within a group."""
     return positions(df, by, ts, "_place", descending=True).withColumn(name, (F.col("_place") + 1).cast("int")).drop("_place")
@@ -47,18 +41,6 @@ def leaderboard(df: DataFrame, board: str, member: str, score: str, latest_by: l
     return placed.select(board, member, score, (F.col("position") + 1).alias("position"))
 
 
-def sessionize(df: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
-    """Session id per row: a new session starts after more than gap_seconds idle.
-
-    Uses a per-key sort; a gap of exactly gap_seconds stays in the session.
-    """
-    w = Window.partitionBy(key).orderBy(ts)
-    prev = F.lag(ts).over(w)
-    starts = F.when(prev.isNull() | (F.unix_micros(F.col(ts)) - F.unix_micros(prev) > gap_seconds * 1_000_000), 1).otherwise(0)
-    return df.withColumn("_start", starts).withColumn(
-        "session_no", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0))).drop("_start")
-
-
 def prefix_max(df: DataFrame, key: str, seq: str, value: str, name: str, chunk: int = 1 << 16) -> DataFrame:
     """Greatest ``value`` of all rows with a smaller ``seq`` in the same key (null for the first).
 

@@ -6,7 +6,7 @@ and a changed file fails loudly instead of silently retyping a column.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -49,22 +49,6 @@ def all_string_schema(names: list[str]) -> StructType:
     return StructType([StructField(n, StringType(), True) for n in names])
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Header CSV from a folder or glob with a declared schema; no inference."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("inferSchema", False)
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-
-
-def read_json_lines(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """One JSON object per line across many files; blank lines are skipped."""
-    return spark.read.schema(schema).option("mode", "PERMISSIVE").json(path)
-
-
 def spread_for_folders(df: DataFrame, by: list[str], tasks: int | None = None) -> DataFrame:
     """Arrange rows for a write partitioned by ``by``: each task takes a contiguous range of
     folders, and a folder holding very many rows is split over several tasks.
@@ -96,14 +80,6 @@ def write_partitioned(df: DataFrame, path: str, by: list[str], mode: str = "over
     )
 
 
-def read_partitions(spark: SparkSession, path: str, **values) -> DataFrame:
-    """Read a partitioned table, scanning only the matching partition folders."""
-    df = spark.read.parquet(path)
-    for col, value in values.items():
-        df = df.filter(F.col(col).isin(list(value)) if isinstance(value, (list, tuple, set)) else F.col(col) == value)
-    return df
-
-
 def copy_counted(df: DataFrame, path: str, compression: str = "snappy") -> dict:
     """Write columnar files and return the rows read and written by the write."""
     seen = Observation("copy")
@@ -133,21 +109,3 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", batch_
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
-
-
-def ingest_log_lines(lines: DataFrame, source: str, host: str, level: str = "INFO",
-                     ts: Column | None = None) -> DataFrame:
-    """Strip each raw line and wrap it as time, level, source, message, host."""
-    return lines.select(
-        (ts if ts is not None else F.current_timestamp()).alias("TimeGenerated"),
-        F.lit(level).alias("Level"),
-        F.lit(source).alias("Source"),
-        F.trim(F.col("value")).alias("Message"),
-        F.lit(host).alias("Host"),
-    ).filter(F.col("Message") != "")
-
-
-def read_access_log(spark: SparkSession, path: str) -> DataFrame:
-    """Web server access logs (combined format) from files or a glob, one typed row per line."""
-    from skyfold.plans.weblogs import parse_access_lines
-    return parse_access_lines(read_text_lines(spark, path))
