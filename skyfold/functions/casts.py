@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 __all__ = [
-    "col_of", "to_money", "to_int", "whole_int", "to_float", "finite_float", "strict_date",
-    "to_day", "to_text", "or_default", "band", "ratio", "order_total",
+    "col_of", "to_money", "whole_int", "finite_float", "strict_date",
+    "band", "ratio",
 ]
 
 STRICT_DATE = r"^\d{4}-\d{2}-\d{2}$"
@@ -28,21 +28,12 @@ def _sql(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def to_int(c) -> Column:
-    """Text to an integer; bad text gives null."""
-    return F.trim(col_of(c)).try_cast("int")
-
-
 def whole_int(c) -> Column:
     """An integer only from whole-digit (trimmed) text, such as '2'; '2.0' or '-1' give null."""
     t = F.trim(col_of(c))
     return F.when(t.rlike(WHOLE_DIGITS), t.try_cast("int"))
 
 
-def to_float(c) -> Column:
-    return F.trim(col_of(c)).try_cast("double")
-
-
 def finite_float(c) -> Column:
     """Trimmed text as a double, null unless it is a finite number."""
     x = F.trim(col_of(c)).try_cast("double")
@@ -55,18 +46,6 @@ def strict_date(c) -> Column:
     return F.when(t.rlike(STRICT_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
-def to_day(c, fmt: str = "yyyy-MM-dd") -> Column:
-    return F.try_to_date(col_of(c), fmt)
-
-
-def to_text(c) -> Column:
-    return col_of(c).cast("string")
-
-
-def or_default(c, value) -> Column:
-    return F.coalesce(col_of(c), F.lit(value))
-
-
 def band(c, cuts: list[tuple[float, str]], default: str) -> Column:
     """Threshold ladder: the label of the first cut the value is below."""
     x = col_of(c)
@@ -80,12 +59,3 @@ def ratio(a, b, scale: float = 1.0, digits: int | None = None) -> Column:
     """scale * a / b, 0 when the denominator is zero or null."""
     r = F.coalesce(F.try_divide(col_of(a).cast("double") * F.lit(scale), col_of(b).cast("double")), F.lit(0.0))
     return F.round(r, digits) if digits is not None else r
-
-
-def order_total(items, price: str = "price", quantity: str = "quantity") -> Column:
-    """Sum of price times quantity over an array of item structs, to 2 places."""
-    return F.round(
-        F.aggregate(col_of(items), F.lit(0).cast("decimal(20,2)"),
-                    lambda acc, it: acc + (it[price].cast("decimal(10,2)") * it[quantity]).cast("decimal(20,2)")),
-        2,
-    )

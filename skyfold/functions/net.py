@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.casts import col_of
 
-__all__ = ["ipv4_to_long", "cidr_bounds", "in_cidr", "cidr_lo_hi"]
+__all__ = ["ipv4_to_long", "cidr_bounds", "cidr_lo_hi"]
 
 _IPV4 = r"^(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(\.(25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)){3}$"
 
@@ -37,9 +37,3 @@ def cidr_bounds(c) -> tuple[Column, Column]:
 def cidr_lo_hi(block: str) -> tuple[int, int]:
     net = ipaddress.ip_network(block, strict=False)
     return int(net.network_address), int(net.broadcast_address)
-
-
-def in_cidr(ip, block) -> Column:
-    lo, hi = cidr_bounds(block if not isinstance(block, str) or "/" not in block else F.lit(block))
-    n = ipv4_to_long(ip)
-    return n.between(lo, hi)

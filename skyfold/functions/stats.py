@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyfold.functions.casts import col_of
 
-__all__ = ["count_if", "sum_if", "pct_if", "pctl", "approx_pctl", "make_set", "any_of", "mean", "distinct_count",
+__all__ = ["count_if", "pctl", "approx_pctl", "mean",
            "percentiles"]
 
 
@@ -15,15 +15,6 @@ def count_if(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def sum_if(x, cond: Column) -> Column:
-    return F.sum(F.when(cond, col_of(x)).otherwise(F.lit(0)))
-
-
-def pct_if(cond: Column) -> Column:
-    """Percent of rows for which cond holds (0 for an empty group)."""
-    return F.coalesce(F.try_divide(100.0 * count_if(cond), F.count(F.lit(1))), F.lit(0.0))
-
-
 def pctl(x: str, p: float) -> Column:
     """Exact discrete percentile: the smallest value with at least p of the values <= it."""
     return F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY `{x}`)")
@@ -33,23 +24,10 @@ def approx_pctl(x, p, accuracy: int = 10000) -> Column:
     return F.percentile_approx(col_of(x), p, accuracy)
 
 
-def make_set(x) -> Column:
-    return F.sort_array(F.collect_set(col_of(x)))
-
-
-def any_of(x) -> Column:
-    return F.any_value(col_of(x))
-
-
 def mean(x) -> Column:
     return F.avg(col_of(x).cast("double"))
 
 
-def distinct_count(x, approx: bool = False, rsd: float = 0.05) -> Column:
-    """Distinct non-null values; the approximate form is a HyperLogLog++ sketch (mergeable, bounded memory)."""
-    return F.approx_count_distinct(col_of(x), rsd) if approx else F.count_distinct(col_of(x))
-
-
 def percentiles(x, ps: list[float], approx: bool = False, accuracy: int = 10000) -> Column:
     """An array of percentiles: exact (smallest value with at least p of the values <= it) or sketched."""
     if approx:

@@ -8,92 +8,28 @@ from pyspark.sql import functions as F
 from skyfold.functions.casts import col_of
 
 __all__ = [
-    "normalize", "strcat", "clip", "contains_ci", "starts_with_ci", "ends_with_ci", "not_empty",
-    "resource_group", "resource_name", "fingerprint", "synthetic_key", "json_path", "url_path",
-    "format_duration", "time_ago",
+    "clip",
+    "resource_group", "fingerprint", "url_path",
 ]
 
 
-def normalize(c) -> Column:
-    """Lower-case and trim."""
-    return F.lower(F.trim(col_of(c)))
-
-
-def strcat(*parts) -> Column:
-    """Concatenate values of mixed types as text; a null part reads as empty."""
-    return F.concat(*[F.coalesce(col_of(p).cast("string"), F.lit("")) for p in parts])
-
-
 def clip(c, n: int = 100, marker: str = "...") -> Column:
     """The first n characters, followed by a marker when the text is longer."""
     x = col_of(c)
     return F.when(F.length(x) > n, F.concat(F.substring(x, 1, n), F.lit(marker))).otherwise(x)
 
 
-def contains_ci(c, needle: str) -> Column:
-    return F.lower(col_of(c)).contains(needle.lower())
-
-
-def starts_with_ci(c, prefix: str) -> Column:
-    return F.lower(col_of(c)).startswith(prefix.lower())
-
-
-def ends_with_ci(c, suffix: str) -> Column:
-    return F.lower(col_of(c)).endswith(suffix.lower())
-
-
-def not_empty(c) -> Column:
-    x = col_of(c)
-    return x.isNotNull() & (x != "")
-
-
 def resource_group(c) -> Column:
     """Segment 4 of a resource path such as /subscriptions/s/resourceGroups/rg/..."""
     return F.get(F.split(col_of(c), "/"), 4)
 
 
-def resource_name(c) -> Column:
-    return F.substring_index(col_of(c), "/", -1)
-
-
 def fingerprint(*cols) -> Column:
     """MD5 key over the text of several columns (null-safe, separator-delimited)."""
     return F.md5(F.concat_ws("\u0001", *[F.coalesce(col_of(c).cast("string"), F.lit("\u0000")) for c in cols]))
 
 
-def synthetic_key(*cols, sep: str = "_") -> Column:
-    return F.concat_ws(sep, *[col_of(c).cast("string") for c in cols])
-
-
-def json_path(c, path: str) -> Column:
-    return F.get_json_object(col_of(c), path)
-
-
 def url_path(c) -> Column:
     """URL path: the text from the first '/' after the host up to '?'."""
     no_scheme = F.regexp_replace(col_of(c), r"^[A-Za-z][A-Za-z0-9+.-]*://", "")
     return F.regexp_extract(no_scheme, r"^[^/?]*(/[^?]*)", 1)
-
-
-def format_duration(ms) -> Column:
-    """1.5s / 2.5m / 1.2h style text; 'N/A' for null."""
-    x = col_of(ms).cast("double")
-    return (
-        F.when(x.isNull(), "N/A")
-        .when(x < 1000, F.format_string("%.0fms", x))
-        .when(x < 60000, F.format_string("%.1fs", x / 1000))
-        .when(x < 3600000, F.format_string("%.1fm", x / 60000))
-        .otherwise(F.format_string("%.1fh", x / 3600000))
-    )
-
-
-def time_ago(ts, as_of) -> Column:
-    """Floored age text such as '3h ago'; 'Unknown' for null."""
-    secs = F.unix_seconds(col_of(as_of) if not isinstance(as_of, str) else F.to_timestamp(F.lit(as_of))) - F.unix_seconds(col_of(ts))
-    return (
-        F.when(col_of(ts).isNull(), "Unknown")
-        .when(secs < 60, "just now")
-        .when(secs < 3600, F.format_string("%dm ago", F.floor(secs / 60).cast("int")))
-        .when(secs < 86400, F.format_string("%dh ago", F.floor(secs / 3600).cast("int")))
-        .otherwise(F.format_string("%dd ago", F.floor(secs / 86400).cast("int")))
-    )

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from skyfold.functions.casts import col_of
 
 __all__ = [
-    "parse_span", "span_micros", "bin_start", "since", "date_parts", "minutes_between",
-    "month_start", "days_before", "iso", "default_as_of", "to_utc_timestamp_literal",
+    "parse_span", "span_micros", "bin_start", "since", "minutes_between",
+    "month_start", "default_as_of",
 ]
 
 _UNITS = {"s": 1, "sec": 1, "second": 1, "seconds": 1, "m": 60, "min": 60, "minute": 60,
@@ -46,14 +46,6 @@ def bin_start(ts, step) -> Column:
     return F.timestamp_micros(F.floor(F.unix_micros(col_of(ts)) / F.lit(us)).cast("long") * F.lit(us))
 
 
-def to_utc_timestamp_literal(value) -> Column:
-    if isinstance(value, dt.datetime):
-        if value.tzinfo is not None:
-            value = value.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return F.lit(value)
-    return F.to_timestamp(F.lit(str(value)))
-
-
 def utc(value: dt.datetime | str) -> dt.datetime:
     """A time with its zone, so that it means the same wherever the driver runs; without a zone it is UTC."""
     if isinstance(value, str):
@@ -82,17 +74,6 @@ def since(df: DataFrame, ts: str, lookback, as_of=None) -> DataFrame:
     return df.filter((F.col(ts) > F.lit(lo)) & (F.col(ts) <= F.lit(as_of)))
 
 
-def date_parts(ts, prefix: str = "") -> dict[str, Column]:
-    """Year, month, day, hour, day of week (0 = Sunday) and a weekend flag."""
-    t = col_of(ts)
-    dow = F.dayofweek(t) - 1
-    return {
-        f"{prefix}year": F.year(t), f"{prefix}month": F.month(t), f"{prefix}day": F.dayofmonth(t),
-        f"{prefix}hour": F.hour(t), f"{prefix}day_of_week": dow,
-        f"{prefix}is_weekend": dow.isin(0, 6),
-    }
-
-
 def minutes_between(a, b) -> Column:
     """Whole minutes from a to b after truncating both to the minute."""
     return F.timestamp_diff("MINUTE", F.date_trunc("minute", col_of(a)), F.date_trunc("minute", col_of(b)))
@@ -100,11 +81,3 @@ def minutes_between(a, b) -> Column:
 
 def month_start(d) -> Column:
     return F.trunc(col_of(d), "month")
-
-
-def days_before(d, n: int) -> Column:
-    return F.date_sub(col_of(d), n)
-
-
-def iso(ts) -> Column:
-    return F.date_format(col_of(ts), "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
