@@ -4,8 +4,8 @@ Windows of 100 bytes are dealt out by their anchor, the smallest hash among thei
 windows always meet. Neighbouring windows with one anchor form a segment. Segments that repeat in whole are
 settled by their digest. What is left, the distinct segments that share an anchor, goes through suffix order:
 each shard of segments gets a Burrows-Wheeler transform, and the shards are merged by refining their
-interleave. Round h sorts all suffixes by h bytes and marks where neighbours still agree, so after 100 rounds
-the marks bound the repeated strings, and no merged suffix was ever compared or sorted again.
+interleave. Each round sorts the suffixes by four more bytes, read in the shards' own orders, and marks where neighbours
+still agree. Suffixes that agree with no other are settled and leave the merge, so after 100 bytes the repeated strings are left.
 
 Texts are UTF-8; null texts count as empty. Matches never cross documents. Texts under 100 bytes stay whole.
 Rows without an id come first. Different texts with one id, or without any, count as documents in the order of their
@@ -15,11 +15,11 @@ hashes; rows with equal ids and equal texts are judged alike. An empty table giv
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.compute import array_sort_indices
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +35,7 @@ _WIDTH = LENGTH - _KEY + 1
 _LONGEST = 256  # windows of a segment
 _SHARD = 1 << 18
 _COLLECTION = 1 << 20
+_STEP = 4  # bytes by which a round of merging refines the order
 _U = np.uint64
 _RANDOM = np.random.default_rng(31).integers(1, 2**63, 300, dtype="u8") << _U(1) | _U(1)
 
@@ -69,45 +70,59 @@ def segments(text: bytes) -> tuple[np.ndarray, ...]:
     return anchor.view("i8"), digest.view("i8"), start, windows, first_at != last_at
 
 
-def shard_order(strings: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(order of all suffixes, byte before each plus one); a suffix that is its string's end comes first, and has 0."""
-    text = np.frombuffer(b"\xff".join([*strings, b""]), "u1").astype("i8")  # UTF-8 never holds 0xFF
-    ends = text == 255
-    rank = np.where(ends, np.cumsum(ends) - 1, text + len(strings))
-    size, longest = 1, max(map(len, strings)) + 1
-    while size < longest:
-        after = np.concatenate((rank[size:], np.zeros(min(size, len(rank)), "i8")))[:len(rank)]
-        key = rank * (len(text) + 300) + after
-        order = np.argsort(key, kind="stable")
+def shard_order(strings: list[bytes], depth: int, step: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of all suffixes by `depth` bytes at least; for each, the `step` bytes before it and where the suffix with them stands.
+
+    The bytes are 0 where the string begins less than `step` bytes before.
+    """
+    text = np.frombuffer(b"\xff".join([*strings, b""]), "u1") + np.uint8(1)  # UTF-8 never holds 0xFF, so only ends become 0
+    padded = np.concatenate((text, np.zeros(8, "u1")))
+    key = np.zeros(len(text), "u8")
+    for i in range(8):
+        key = key << _U(8) | padded[i:i + len(text)]
+    size = 8
+    order = np.argsort(key, kind="stable")
+    while size < depth:
         key = key[order]
-        rank = np.empty_like(rank)
+        rank = np.empty(len(text), "i8")
         rank[order] = np.concatenate(([0], np.cumsum(key[1:] != key[:-1])))
+        key = rank * len(text)
+        key[:-size] += rank[size:]
+        order = np.argsort(key, kind="stable")
         size *= 2
-    order = np.argsort(rank, kind="stable")
-    before = np.where(ends, 0, text + 1)[order - 1]
-    return order, before.astype("u1")
-
-
-def merge_shards(before: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Interleave of the shards' suffix orders, and a number for each run of suffixes that agree in `depth` bytes."""
-    lengths = np.array([len(b) for b in before])
-    counts = np.bincount(np.concatenate(before), minlength=256)
-    used = np.flatnonzero(counts)
-    in_order = np.repeat(used.astype("u1"), counts[used])
-    ends = int(counts[0])
-    shard = np.repeat(np.arange(len(before), dtype=np.min_scalar_type(len(before))), lengths)
-    run = np.zeros(len(shard), "i4")
-    first = np.ones(len(shard), "?")
-    symbol = np.empty(len(shard), "u1")
-    for _ in range(depth):
-        for k, own in enumerate(before):  # each shard is read in its own order
-            symbol[shard == k] = own
-        order = array_sort_indices(pa.array(symbol)).to_numpy().view("i8")  # counts symbols, so equal ones keep their order
-        shard, run = shard[order], run[order]
-        shard[:ends].sort()
-        first[1:] = (in_order[1:] != in_order[:-1]) | (run[1:] != run[:-1]) | (in_order[1:] == 0)
-        run = np.cumsum(first, dtype="i4")
-    return shard, run
+    place = np.empty(len(text), "i4")
+    place[order] = np.arange(len(text))
+    before, inside = np.zeros(len(text), "u4"), np.ones(len(text), "?")
+    for i in range(step, 0, -1):
+        symbol = text[order - i]
+        before = before << np.uint32(8) | symbol
+        inside &= symbol > 0
+    return order, np.where(inside, before, np.uint32(0)), place[order - step]
+
+
+def merge_shards(before: list[np.ndarray], previous: list[np.ndarray], depth: int, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shards' suffixes that agree with others in `depth` bytes, interleaved, and a number for each run of equal ones.
+
+    Suffixes are numbered through all shards, in the shards' own orders. One that agrees with no other is settled, and so
+    are those that begin before it: they leave the merge.
+    """
+    offsets = np.cumsum([0] + [len(b) for b in before[:-1]])
+    before, previous = np.concatenate(before), np.concatenate([p + o for p, o in zip(previous, offsets)])
+    suffix, run = np.arange(len(before)), np.zeros(len(before), "i4")
+    for _ in range(0, depth, step):
+        symbol = before[suffix]
+        inside = np.flatnonzero(symbol)
+        symbol = symbol[inside]
+        # Two counting sorts, by the lower and by the upper half; equal symbols keep their order.
+        order = np.argsort(symbol.astype("u2"), kind="stable")
+        order = order[np.argsort((symbol >> np.uint32(16)).astype("u2")[order], kind="stable")]
+        symbol, order = symbol[order], inside[order]
+        suffix, run = previous[suffix[order]], run[order]
+        first = np.ones(len(run) + 1, "?")
+        first[1:-1] = (symbol[1:] != symbol[:-1]) | (run[1:] != run[:-1])
+        shared = np.flatnonzero(~(first[:-1] & first[1:]))
+        suffix, run = suffix[shared], np.cumsum(first[:-1], dtype="i4")[shared]
+    return suffix, run
 
 
 def later_copies(strings: list[bytes], doc_ids: np.ndarray, starts: np.ndarray, depth: int = LENGTH) -> list[tuple[int, int, int]]:
@@ -119,14 +134,11 @@ def later_copies(strings: list[bytes], doc_ids: np.ndarray, starts: np.ndarray,
             size = 0
         size += len(string)
     firsts = [s[0] for s in shards] + [len(strings)]
-    orders = [shard_order(strings[a:b]) for a, b in zip(firsts, firsts[1:])]
-    shard, run = merge_shards([b for _, b in orders], depth)
-    lengths = np.array([len(s) + 1 for s in strings])
-    begins = np.concatenate(([0], np.cumsum(lengths)))
-    place = np.empty(len(run), "i8")
-    place[np.argsort(shard, kind="stable")] = np.concatenate([o + begins[a] for (o, _), a in zip(orders, firsts)])
-    repeated = np.bincount(run)[run] > 1
-    place, run = place[repeated], run[repeated]
+    step = math.gcd(depth, _STEP)
+    orders, before, previous = zip(*[shard_order(strings[a:b], depth, step) for a, b in zip(firsts, firsts[1:])])
+    suffix, run = merge_shards(before, previous, depth, step)
+    begins = np.concatenate(([0], np.cumsum([len(s) + 1 for s in strings])))
+    place = np.concatenate([o + begins[a] for o, a in zip(orders, firsts)])[suffix]
     string = np.searchsorted(begins, place, "right") - 1
     offset = place - begins[string]
     by = np.lexsort((starts[string] + offset, doc_ids[string], run))

@@ -4,11 +4,12 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from skyfold.llm.graph import connected_components
 from skyfold.llm.lines import drop_repeated_lines, group_lines, mark_repeated_lines, similar_lines
 from skyfold.llm.near_duplicates import group_near_duplicates, keep_one_of_each, probability_minhash
-from skyfold.llm.repeated_strings import later_copies, remove_repeated_strings
+from skyfold.llm.repeated_strings import later_copies, merge_shards, remove_repeated_strings, shard_order
 
 
 def prose(rng, words):
@@ -154,6 +155,31 @@ def test_merged_shards_find_later_copies(monkeypatch):
     assert got == want
 
 
+def test_settled_suffixes_leave_the_merge():
+    rng = random.Random(8)
+    common = bytes(rng.choices(range(97, 123), k=110))
+    shards = [[bytes(rng.choices(range(97, 123), k=150)) + common] for _ in range(2)]
+    orders, before, previous = zip(*[shard_order(s, 100, 4) for s in shards])
+    suffix, run = merge_shards(before, previous, 100, 4)
+    places = np.concatenate([orders[0], orders[1] + 1000])[suffix]
+    assert sorted(places.tolist()) == [*range(150, 161), *range(1150, 1161)]
+    assert sorted(np.unique(run, return_counts=True)[1].tolist()) == [2] * 11
+
+
+@pytest.mark.parametrize("depth", [5, 8, 12])
+def test_later_copies_of_any_length(monkeypatch, depth):
+    monkeypatch.setattr("skyfold.llm.repeated_strings._SHARD", 60)
+    rng = random.Random(depth)
+    strings = ["".join(rng.choices("aé", k=rng.randint(0, 40))).encode() for _ in range(50)]
+    got = {(s, i) for s, a, b in later_copies(strings, np.arange(50), np.zeros(50, "i8"), depth) for i in range(a, b + 1)}
+    seen, want = set(), set()
+    for s, text in enumerate(strings):
+        for i in range(len(text) - depth + 1):
+            want |= {(s, i)} if text[i:i + depth] in seen else set()
+            seen.add(text[i:i + depth])
+    assert got == want
+
+
 def test_repeated_strings_equal_brute_force(spark):
     rng = random.Random(7)
     pool = [prose(rng, rng.choice([15, 25, 60])) for _ in range(12)] + ["é" * 90, "ab" * 200, "x" * 700]
