@@ -17,6 +17,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -63,8 +64,12 @@ class WordIds:
         ends = {w: len(s) for w in words if (s := w.rstrip(".,")) != w and s[-1:].isalpha()}
         parts = {w[:n] for w, n in ends.items()}.union(words.difference(ends))
         tails = {w[n:] for w, n in ends.items()}
-        texts = [w[1:] if w[:1] == "\0" else " " + w for w in parts] + list(tails)
-        ids = np.asarray(self._tokenizer.encode_batch_fast([texts], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+        spaced = [w for w in parts if w[:1] != "\0"]
+        parts = spaced + [w for w in parts if w[:1] == "\0"]
+        texts = [" " + w for w in spaced] + [w[1:] for w in parts[len(spaced):]] + list(tails)
+        # Words behind a space never merge, so they are encoded as one text, which is faster than one by one.
+        joined = ["".join(texts[:len(spaced)]), *texts[len(spaced):]]
+        ids = np.asarray(self._tokenizer.encode_batch_fast([joined], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
         cuts = np.cumsum([len(t.encode()) for t in texts])
         cuts = (4 * np.searchsorted(np.cumsum(self._n_bytes[ids]), cuts, "right")).tolist()
         ids = ids.tobytes()
@@ -84,6 +89,12 @@ class WordIds:
         return [b"".join(map(self._known.__getitem__, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The vocabulary of a file; a Python worker keeps it, with the words seen so far, for its next tasks."""
+    return WordIds(path)
+
+
 def cut_pieces(n_ids: int, max_tokens: int) -> list[tuple[int, int]]:
     """(start, length) of a document's pieces: full ones, after a shorter first one if there is a rest."""
     rest = n_ids % max_tokens
@@ -101,7 +112,7 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, max_tokens: int =
     end = np.asarray([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = WordIds(tokenizer_file), np.zeros(max_tokens + 1, "i8").tolist()
+        words, seen = word_ids(tokenizer_file), np.zeros(max_tokens + 1, "i8").tolist()
         part = TaskContext.get().partitionId()
         for batch in batches:
             rows = []

@@ -4,11 +4,12 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skyfold.llm.packing import WordIds, pack_documents, plan_sequences
+from skyfold.llm.packing import WordIds, pack_documents, plan_sequences, word_ids
 
 FILE = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 pytestmark = pytest.mark.skipif(not os.path.exists(FILE), reason="TOKENIZER_DIR holds no vocabulary")
@@ -29,6 +30,19 @@ def test_words_encode_like_whole_texts():
     assert [np.frombuffer(x, "<u4").tolist() for x in WordIds(FILE).encode(texts)] == [whole(t) for t in texts]
 
 
+def test_later_tasks_know_the_words_of_earlier_ones(spark):
+    def known(batches):
+        for batch in batches:
+            words = word_ids(FILE)
+            before = len(words._known)
+            words.encode(batch.column(0).to_pylist())
+            yield pa.RecordBatch.from_arrays([pa.array([before])], ["n"])
+
+    rows = spark.createDataFrame([("one two three",)], "text string").coalesce(1)
+    counts = [rows.mapInArrow(known, "n long").collect()[0].n for _ in range(2 * spark.sparkContext.defaultParallelism)]
+    assert max(counts) >= 3
+
+
 @settings(max_examples=150, deadline=None)
 @given(st.text(st.sampled_from("ab'sZ.,!1 \n\t\x1c\0\xa0é "), max_size=30))
 def test_any_spacing(text):
