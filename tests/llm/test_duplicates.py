@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pytest
 
+from skyfold.llm import lines as line_groups
 from skyfold.llm.graph import connected_components
 from skyfold.llm.lines import drop_repeated_lines, group_lines, mark_repeated_lines, similar_lines
 from skyfold.llm.near_duplicates import group_near_duplicates, keep_one_of_each, probability_minhash
@@ -119,6 +120,35 @@ def test_lines_with_changed_words_are_alike(spark):
     assert len(links) > 100
 
 
+def variants(rng, words, changes):
+    """Made-up copies of one line, each with other words changed."""
+    text = prose(rng, words).split()
+    for i, n in enumerate(changes):
+        at = set(rng.sample(range(words), n))
+        yield " ".join(f"changed{i}x{j}" if j in at else word for j, word in enumerate(text))
+
+
+def test_many_variants_of_one_line_are_grouped_as_by_brute_force(spark):
+    rng = random.Random(9)
+    lines = [*variants(rng, 40, [1, 2, 3, 3, 4] * 12), *variants(rng, 12, [1] * 20)]
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    names = {r.line: r.h for r in df.selectExpr("xxhash64(line) h", "line").collect()}
+    differ = lambda a, b: sum(x != y for x, y in zip(a.split(), b.split()))
+    links = [(names[a], names[b]) for a in lines for b in lines if a < b and len(a.split()) == len(b.split()) and differ(a, b) <= max(1, len(a.split()) // 10)]
+    want = roots(names.values(), links)
+    assert {r.node: r.root for r in group_lines(df).collect()} == {h: root for h, root in want.items() if h != root}
+    assert 1 < len(set(want.values())) < len(lines)
+
+
+def test_variants_with_too_many_changes_do_not_all_meet(spark):
+    lines = list(variants(random.Random(10), 400, [60] * 90))
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    alone = spark.createDataFrame([], "node long, root long")
+    apart = line_groups._apart(line_groups._word_keys(df), alone)
+    assert apart.filter("lines > 16").count() > 0
+    assert line_groups._other_pairs(apart.filter("lines > 16"), df).count() < 90 * 89 / 2 / 10
+
+
 def test_first_of_each_line_stays(spark):
     line = "All rights to this made-up sentence are reserved, 2024."
     rows = [(1, f"a\n{line}\n\nb"), (2, f"{line[:-2]}5.\na"), (3, None), (4, ""), (5, "c\nc\n"), (None, "b"), (5, "c\nc\n")]
