@@ -149,6 +149,31 @@ def test_variants_with_too_many_changes_do_not_all_meet(spark):
     assert line_groups._other_pairs(apart.filter("lines > 16"), df).count() < 90 * 89 / 2 / 10
 
 
+def test_a_line_has_two_keys_for_each_word_that_may_change_and_one_more(spark):
+    rng = random.Random(11)
+    text = prose(rng, 59)
+    df = spark.createDataFrame([(f"{text} one",), (f"{text} other",), (prose(rng, 60),)], "line string")
+    keys = line_groups._word_keys(df)
+    assert 0 < keys.count() <= 2 * (2 * 6 + 1)
+    assert keys.select("h").distinct().count() == 2
+
+
+def test_lines_with_a_changed_blank_are_alike(spark):
+    rng = random.Random(12)
+    pairs = []
+    for words in (1, 2, 3, 4, 5, 6, 7, 11, 12, 13, 18, 19, 20):
+        for _ in range(3):
+            text = [w.ljust(40 // words + 2, "x") for w in prose(rng, words).split()]
+            at = rng.randrange(words)
+            parted = text[:at] + [text[at][:2], text[at][2:]] + text[at + 1:]
+            pairs.append((" ".join(text), rng.choice([" ".join(parted), " ".join(text[:at] + [text[at][:2] + "-" + text[at][2:]] + text[at + 1:])])))
+            pairs.append((" ".join(parted) + " end", " ".join(text) + " end"))
+    df = spark.createDataFrame([(x,) for pair in pairs for x in pair], "line string")
+    names = {r.line: r.h for r in df.selectExpr("xxhash64(line) h", "line").collect()}
+    got = {r.node: r.root for r in group_lines(df).collect()}
+    assert all(got.get(names[a], names[a]) == got.get(names[b], names[b]) for a, b in pairs)
+
+
 def test_first_of_each_line_stays(spark):
     line = "All rights to this made-up sentence are reserved, 2024."
     rows = [(1, f"a\n{line}\n\nb"), (2, f"{line[:-2]}5.\na"), (3, None), (4, ""), (5, "c\nc\n"), (None, "b"), (5, "c\nc\n")]
